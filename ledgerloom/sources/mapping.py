@@ -98,3 +98,7 @@ def compile_mapping(mapping: DataFrame) -> CodeMapping:
     if len(rows) > MAX_KEYS:
         raise ValueError("invalid code mapping: too many keys")
     return CodeMapping(tuple((r["key"], int(r["col_number"]), r["starting_from"]) for r in rows))
+
+
+# Reference SQL (DuckDB) for a valid mapping: its three columns.
+MAPPING_CHECK_SQL = "SELECT key, col_number, starting_from FROM code_map"
