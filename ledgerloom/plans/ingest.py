@@ -1,13 +1,17 @@
 """Ingest: delivery archives to wide filings ready for staging, plus the quarantine.
 
-The chain, per archive and without any shuffle except the spreading of
-inner zips: open the archive, open its inner zips, parse filing documents,
-flatten identity, check the filing, read the mapped cells, keep filings with
-a liabilities or income-statement page and a net result that is not 0.
-
-Everything that cannot be used gets exactly one reason in
-:func:`rejected_filings`; filings without an accounts page or with a zero
-net result are dropped without being rejected.
+Every job here reads archives through one linear chain, with no union and
+no join, so each archive is read and unpacked once per job:
+
+    archives -> open outer zip -> spread inner zips (the only exchange)
+             -> open inner zips -> parse filing documents -> one row per filing
+             -> checks and reasons -> mapped cells
+
+:func:`checked_items` is that chain: one row per archive header, per
+second-level member that is not a filing document, per malformed document,
+and per filing of a well-formed document, each with its reject ``reason``
+(NULL when usable).  Filings without a liabilities or income-statement page,
+or whose net result is 0, are dropped without being rejected.
 """
 
 from __future__ import annotations
@@ -16,7 +20,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerloom.operators.extract import (
     FILING_KEY,
@@ -28,95 +31,103 @@ from ledgerloom.operators.extract import (
     with_lines,
 )
 from ledgerloom.sources.archives import (
+    ARCHIVE,
     DELIVERY_ANCHOR,
+    MEMBER,
+    archive_items,
     delivery_folder,
-    inner_members,
     outer_entries,
     zip_archives,
 )
 from ledgerloom.sources.mapping import CodeMapping
 from ledgerloom.sources.staging import IDENTITY_TAGS, to_staging_layout
-from ledgerloom.sources.xml import parse_documents, xml_parse
+from ledgerloom.sources.xml import FILING_COLUMNS, parse_items
+from ledgerloom.workspace import fresh_dir
 
 # The net-result cell: a filing whose net result is exactly 0 is dropped.
 NET_RESULT = "DI"
 
-REJECT_SCHEMA = T.StructType([
-    T.StructField("archive_path", T.StringType()),
-    T.StructField("member", T.StringType()),
-    T.StructField("bilan_index", T.IntegerType()),
-    T.StructField("siren", T.StringType()),
-    T.StructField("reason", T.StringType()),
-])
-
 
 @dataclass
 class Delivery:
-    """The intermediate frames of one ingest, built lazily from the archives."""
+    """The frames of one ingest, built lazily from the archives.
+
+    ``outer``: archive headers and outer entries; ``items``: headers and
+    second-level members; ``documents``: items with filing documents parsed.
+    """
 
     archives: DataFrame
     outer: DataFrame
-    members: DataFrame
+    items: DataFrame
     documents: DataFrame
-    filings: DataFrame
     mapping: CodeMapping
     anchor: str = DELIVERY_ANCHOR
 
+    @property
+    def members(self) -> DataFrame:
+        return self.items.filter(F.col("level") == MEMBER)
+
 
 def open_delivery(archives: DataFrame, mapping: CodeMapping,
                   anchor: str = DELIVERY_ANCHOR, spread: bool = True) -> Delivery:
     archives = zip_archives(archives)
     outer = outer_entries(archives)
-    members = inner_members(outer, spread)
-    documents = parse_documents(members.filter(F.col("error").isNull()), mapping.n_slots)
-    filings = xml_parse(documents, mapping.n_slots)
-    return Delivery(archives, outer, members, documents, filings, mapping, anchor)
+    items = archive_items(outer, spread)
+    documents = parse_items(items, mapping.n_slots)
+    return Delivery(archives, outer, items, documents, mapping, anchor)
 
 
-def _good_path(anchor: str, path: Column | str = "archive_path") -> Column:
+def good_path(anchor: str, path: Column | str = "archive_path") -> Column:
+    """The archive path has the delivery year and month folders."""
     return (delivery_folder(path, 2, anchor).isNotNull()
             & delivery_folder(path, 3, anchor).isNotNull())
 
 
-def checked_filings(d: Delivery) -> DataFrame:
-    """Filings of archives with delivery folders, with ``reason`` (NULL when usable)."""
-    prepared = with_lines(d.filings.filter(_good_path(d.anchor)), d.mapping)
-    return prepared.withColumn("reason", reject_reason(d.mapping))
+def parsed_filings(d: Delivery) -> DataFrame:
+    """One row per filing of every well-formed document (the parse result)."""
+    return d.documents.filter(F.col("bilan_index").isNotNull()).select(*FILING_COLUMNS)
+
+
+def checked_items(d: Delivery) -> DataFrame:
+    """Every item of the chain with its reject ``reason``, or NULL when usable.
+
+    Archive level: 'bad_archive', else 'bad_path'; items of a bad-path
+    archive get no reason of their own.  Member level: 'bad_inner_zip',
+    'bad_xml'.  Filing level: see :func:`reject_reason`.
+    """
+    is_filing_row = F.col("bilan_index").isNotNull()
+    good = good_path(d.anchor)
+    prepared = with_lines(d.documents, d.mapping)
+    reason = (F.when((F.col("level") == ARCHIVE) & F.col("error").isNotNull(), F.col("error"))
+              .when(F.col("level") == ARCHIVE, F.when(~good, F.lit("bad_path")))
+              .when(~good, F.lit(None).cast("string"))
+              .when(F.col("error").isNotNull(), F.col("error"))
+              .when(F.col("is_filing") & ~F.col("well_formed"), F.lit("bad_xml"))
+              .when(is_filing_row, reject_reason(d.mapping)))
+    return prepared.withColumn("reason", reason)
 
 
 def rejected_filings(d: Delivery) -> DataFrame:
-    """Quarantine list: one row and one reason per unusable item.
+    """Quarantine list: archive_path, member, bilan_index, siren, reason.
 
-    Archive level (member and bilan_index NULL): 'bad_archive', else
-    'bad_path' when the delivery folders are missing; items of such an
-    archive are not listed again.  'bad_inner_zip' (member = inner zip
-    name), 'bad_xml' (bilan_index NULL), then filing reasons.
+    Archive-level rows have NULL member and bilan_index; an unreadable inner
+    zip is listed under its own name; a malformed document has a NULL
+    bilan_index.  ``siren`` is the filing's identity text, or NULL.
     """
-    null_int = F.lit(None).cast("int")
-    null_str = F.lit(None).cast("string")
-    headers = d.outer.filter(F.col("entry").isNull())
-    archive_level = headers.select(
-        "archive_path", null_str.alias("member"), null_int.alias("bilan_index"),
-        null_str.alias("siren"),
-        F.when(F.col("error").isNotNull(), F.col("error"))
-        .when(~_good_path(d.anchor), F.lit("bad_path")).alias("reason"),
-    ).filter(F.col("reason").isNotNull())
-    good = _good_path(d.anchor)
-    inner = d.members.filter(F.col("error").isNotNull() & good).select(
-        "archive_path", "member", null_int.alias("bilan_index"), null_str.alias("siren"),
-        F.col("error").alias("reason"))
-    bad_xml = d.documents.filter(~F.col("well_formed") & good).select(
-        "archive_path", "member", null_int.alias("bilan_index"), null_str.alias("siren"),
-        F.lit("bad_xml").alias("reason"))
-    filing_level = checked_filings(d).filter(F.col("reason").isNotNull()).select(
-        *FILING_KEY, identity_column("siren").alias("siren"), "reason")
-    return archive_level.unionByName(inner).unionByName(bad_xml).unionByName(filing_level)
+    rejects = checked_items(d).filter(F.col("reason").isNotNull())
+    return rejects.select(
+        "archive_path",
+        F.when(F.col("level") == MEMBER, F.col("member")).alias("member"),
+        "bilan_index",
+        identity_column("siren").alias("siren"),
+        "reason")
 
 
 def _usable(d: Delivery) -> DataFrame:
-    cells = cell_values(d.mapping)
-    checked = checked_filings(d).filter(F.col("reason").isNull() & has_account_page())
-    return checked.withColumns(cells)
+    checked = checked_items(d).filter(F.col("bilan_index").isNotNull()
+                                      & F.col("reason").isNull() & good_path(d.anchor)
+                                      & has_account_page())
+    return checked.withColumns(cell_values(d.mapping))
 
 
 def zero_result_filings(d: Delivery) -> DataFrame:
@@ -186,11 +197,15 @@ def redelivered_filings(members: DataFrame) -> DataFrame:
     """Filing members whose exact bytes were delivered in two or more archives.
 
     Documents are grouped by a SHA-256 digest of their bytes (plus length),
-    so only digests travel through the shuffle.
+    so only digests travel through the shuffle.  The digests are written
+    once per member and read by both sides of the join back.
     """
-    digested = _filing_members(members).select(
+    spark = members.sparkSession
+    path = fresh_dir(spark, "member_digests")
+    (_filing_members(members).select(
         "archive_path", "member", F.sha2("content", 256).alias("_digest"),
-        F.length("content").alias("_len"))
+        F.length("content").alias("_len")).write.parquet(path))
+    digested = spark.read.parquet(path)
     per_doc = (digested.groupBy("_digest", "_len")
                .agg(F.count_distinct("archive_path").alias("n_archives"),
                     F.min("archive_path").alias("first_archive"))

@@ -7,11 +7,13 @@ the one step that runs Python on executors, in two ``mapInArrow`` passes:
 1. :func:`outer_entries` opens each archive and emits one header row per
    archive plus one row per outer entry, with the bytes of entries that are
    themselves zips.
-2. :func:`inner_members` opens those inner zips and emits one row per entry.
+2. :func:`archive_items` opens those inner zips and emits one row per entry,
+   passing the archive headers through.
 
 Between the two, inner zips are hash-partitioned by (archive, inner zip), so
-one very large archive is unpacked by many tasks instead of one.  Output is
-yielded in bounded Arrow batches.  The Python functions are built by
+one very large archive is unpacked by many tasks instead of one.  Every job
+reads archives through this single chain, so each archive is read once per
+job.  Output is yielded in bounded Arrow batches.  The Python functions are built by
 factories so that they are shipped by value and need nothing of this
 package on the executors.
 """
@@ -34,22 +36,31 @@ BINARY_FILE_SCHEMA = T.StructType([
 
 OUTER_SCHEMA = T.StructType([
     T.StructField("archive_path", T.StringType()),
+    T.StructField("modification_time", T.TimestampType()),
+    T.StructField("length", T.LongType()),
     T.StructField("entry", T.StringType()),
     T.StructField("is_inner_zip", T.BooleanType()),
     T.StructField("content", T.BinaryType()),
     T.StructField("error", T.StringType()),
+    T.StructField("n_inner_zips", T.LongType()),
+    T.StructField("n_top_other", T.LongType()),
 ])
 
-INNER_SCHEMA = T.StructType([
+ITEM_SCHEMA = T.StructType([
     T.StructField("archive_path", T.StringType()),
+    T.StructField("level", T.StringType()),
     T.StructField("inner_zip", T.StringType()),
     T.StructField("member", T.StringType()),
     T.StructField("length", T.LongType()),
     T.StructField("is_filing", T.BooleanType()),
     T.StructField("content", T.BinaryType()),
     T.StructField("error", T.StringType()),
+    T.StructField("n_inner_zips", T.LongType()),
+    T.StructField("n_top_other", T.LongType()),
 ])
 
+ARCHIVE, MEMBER = "archive", "member"
+
 # Flush an output batch at this many rows or bytes of content.
 BATCH_ROWS = 4096
 BATCH_BYTES = 64 << 20
@@ -91,40 +102,48 @@ def _outer_reader():
 
         import pyarrow as pa
 
-        out = {f: [] for f in ("archive_path", "entry", "is_inner_zip", "content", "error")}
+        names = ("archive_path", "modification_time", "length", "entry", "is_inner_zip",
+                 "content", "error", "n_inner_zips", "n_top_other")
+        out = {f: [] for f in names}
         size = 0
+        schema = None
 
         def flush():
             nonlocal out, size
-            batch = pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("archive_path", pa.string()), ("entry", pa.string()),
-                ("is_inner_zip", pa.bool_()), ("content", pa.binary()),
-                ("error", pa.string())]))
+            batch = pa.RecordBatch.from_pydict(out, schema=schema)
             out = {k: [] for k in out}
             size = 0
             return batch
 
-        def add(path, entry, is_zip, content, error):
+        def add(*row):
             nonlocal size
-            out["archive_path"].append(path)
-            out["entry"].append(entry)
-            out["is_inner_zip"].append(is_zip)
-            out["content"].append(content)
-            out["error"].append(error)
-            size += len(content or b"")
+            for name, value in zip(names, row):
+                out[name].append(value)
+            size += len(row[5] or b"")
 
         for batch in batches:
+            if schema is None:
+                schema = pa.schema([
+                    ("archive_path", pa.string()),
+                    ("modification_time", batch.schema.field("modification_time").type),
+                    ("length", pa.int64()), ("entry", pa.string()),
+                    ("is_inner_zip", pa.bool_()), ("content", pa.binary()),
+                    ("error", pa.string()), ("n_inner_zips", pa.int64()),
+                    ("n_top_other", pa.int64())])
             paths = batch.column("path").to_pylist()
+            times = batch.column("modification_time").to_pylist()
+            lengths = batch.column("length").to_pylist()
             contents = batch.column("content")
             for i, path in enumerate(paths):
-                data = contents[i].as_py()
+                head = (path, times[i], lengths[i], None, None, None)
                 try:
-                    archive = zipfile.ZipFile(io.BytesIO(data or b""))
+                    archive = zipfile.ZipFile(io.BytesIO(contents[i].as_py() or b""))
                     infos = archive.infolist()
                 except Exception:
-                    add(path, None, None, None, "bad_archive")
+                    add(*head, "bad_archive", 0, 0)
                     continue
-                add(path, None, None, None, None)
+                n_zips = sum(1 for info in infos if ".zip" in info.filename)
+                add(*head, None, n_zips, len(infos) - n_zips)
                 for info in infos:
                     is_zip = ".zip" in info.filename
                     content, error = None, None
@@ -133,11 +152,11 @@ def _outer_reader():
                             content = archive.read(info)
                         except Exception:
                             error = "bad_inner_zip"
-                    add(path, info.filename, is_zip, content, error)
-                    if len(out["entry"]) >= 4096 or size >= (64 << 20):
+                    add(path, None, None, info.filename, is_zip, content, error, None, None)
+                    if len(out["entry"]) >= BATCH_ROWS or size >= BATCH_BYTES:
                         yield flush()
-                del data, archive
-        if out["entry"]:
+                del archive
+        if out["archive_path"]:
             yield flush()
 
     return read
@@ -150,14 +169,15 @@ def _inner_reader():
 
         import pyarrow as pa
 
-        names = ("archive_path", "inner_zip", "member", "length", "is_filing", "content",
-                 "error")
+        names = ("archive_path", "level", "inner_zip", "member", "length", "is_filing",
+                 "content", "error", "n_inner_zips", "n_top_other")
+        schema = pa.schema([("archive_path", pa.string()), ("level", pa.string()),
+                            ("inner_zip", pa.string()), ("member", pa.string()),
+                            ("length", pa.int64()), ("is_filing", pa.bool_()),
+                            ("content", pa.binary()), ("error", pa.string()),
+                            ("n_inner_zips", pa.int64()), ("n_top_other", pa.int64())])
         out = {f: [] for f in names}
         size = 0
-        schema = pa.schema([("archive_path", pa.string()), ("inner_zip", pa.string()),
-                            ("member", pa.string()), ("length", pa.int64()),
-                            ("is_filing", pa.bool_()), ("content", pa.binary()),
-                            ("error", pa.string())])
 
         def flush():
             nonlocal out, size
@@ -167,27 +187,35 @@ def _inner_reader():
             return batch
 
         for batch in batches:
-            paths = batch.column("archive_path").to_pylist()
-            entries = batch.column("entry").to_pylist()
+            cols = {n: batch.column(n).to_pylist() for n in
+                    ("archive_path", "entry", "error", "n_inner_zips", "n_top_other")}
             contents = batch.column("content")
-            for i, path in enumerate(paths):
-                inner = entries[i]
-                rows = []
-                try:
-                    z = zipfile.ZipFile(io.BytesIO(contents[i].as_py() or b""))
-                    for info in z.infolist():
-                        data = z.read(info)
-                        rows.append((path, inner, f"{inner}/{info.filename}", info.file_size,
-                                     ".xml" in info.filename, data, None))
-                except Exception:
-                    rows = [(path, inner, inner, None, None, None, "bad_inner_zip")]
+            for i, path in enumerate(cols["archive_path"]):
+                inner = cols["entry"][i]
+                if inner is None:
+                    rows = [(path, "archive", None, None, None, None, None, cols["error"][i],
+                             cols["n_inner_zips"][i], cols["n_top_other"][i])]
+                elif cols["error"][i] is not None:
+                    rows = [(path, "member", inner, inner, None, None, None, cols["error"][i],
+                             None, None)]
+                else:
+                    try:
+                        z = zipfile.ZipFile(io.BytesIO(contents[i].as_py() or b""))
+                        rows = []
+                        for info in z.infolist():
+                            rows.append((path, "member", inner, f"{inner}/{info.filename}",
+                                         info.file_size, ".xml" in info.filename, z.read(info),
+                                         None, None, None))
+                    except Exception:
+                        rows = [(path, "member", inner, inner, None, None, None,
+                                 "bad_inner_zip", None, None)]
                 for row in rows:
                     for name, value in zip(names, row):
                         out[name].append(value)
-                    size += len(row[5] or b"")
-                if len(out["member"]) >= 4096 or size >= (64 << 20):
+                    size += len(row[6] or b"")
+                if len(out["member"]) >= BATCH_ROWS or size >= BATCH_BYTES:
                     yield flush()
-        if out["member"]:
+        if out["archive_path"]:
             yield flush()
 
     return read
@@ -196,62 +224,57 @@ def _inner_reader():
 def outer_entries(archives: DataFrame) -> DataFrame:
     """One header row per archive (``entry`` NULL) and one row per outer entry.
 
-    The header's ``error`` is 'bad_archive' when the content is not a
-    readable zip.  ``content`` holds the bytes of entries whose name
-    contains '.zip'.
+    The header carries the archive's time and length, ``error`` =
+    'bad_archive' when the content is not a readable zip, and the counts of
+    outer entries that are inner zips and that are something else.
+    ``content`` holds the bytes of entries whose name contains '.zip'.
     """
-    return archives.select("path", "content").mapInArrow(_outer_reader(), OUTER_SCHEMA)
+    return (archives.select("path", "modification_time", "length", "content")
+            .mapInArrow(_outer_reader(), OUTER_SCHEMA))
 
 
-def inner_members(outer: DataFrame, spread: bool = True) -> DataFrame:
-    """One row per entry of every readable inner zip; a bad inner zip gives one error row.
+def archive_items(outer: DataFrame, spread: bool = True) -> DataFrame:
+    """Archive headers and second-level members in one frame, ``level`` telling them apart.
 
-    ``member`` is '<inner zip>/<entry>'.  With ``spread``, inner zips are
-    hash-partitioned by (archive, inner zip) before they are opened.
+    Headers (level 'archive') pass through unchanged.  Every readable inner
+    zip gives one row per entry, with ``member`` = '<inner zip>/<entry>';
+    an unreadable one gives a single row with ``error`` 'bad_inner_zip'.
+    With ``spread``, headers and inner zips are hash-partitioned by
+    (archive, inner zip) before inner zips are opened, so a large archive is
+    unpacked by many tasks; everything downstream reads this one frame.
     """
-    inner = outer.filter(F.col("is_inner_zip") & F.col("error").isNull()).select(
-        "archive_path", "entry", "content")
+    wanted = outer.filter(F.col("entry").isNull() | F.col("is_inner_zip")).select(
+        "archive_path", "entry", "content", "error", "n_inner_zips", "n_top_other")
     if spread:
-        inner = inner.repartition("archive_path", "entry")
-    opened = inner.mapInArrow(_inner_reader(), INNER_SCHEMA)
-    unreadable = outer.filter(F.col("is_inner_zip") & F.col("error").isNotNull()).select(
-        "archive_path", F.col("entry").alias("inner_zip"), F.col("entry").alias("member"),
-        F.lit(None).cast("long").alias("length"), F.lit(None).cast("boolean").alias("is_filing"),
-        F.lit(None).cast("binary").alias("content"), "error")
-    return opened.unionByName(unreadable)
+        wanted = wanted.repartition("archive_path", "entry")
+    return wanted.mapInArrow(_inner_reader(), ITEM_SCHEMA)
 
 
-def archive_members(members: DataFrame) -> DataFrame:
+def archive_members(items: DataFrame) -> DataFrame:
     """Readable second-level entries: (archive_path, member, length, is_filing, content)."""
-    return members.filter(F.col("error").isNull()).select(
+    return items.filter((F.col("level") == MEMBER) & F.col("error").isNull()).select(
         "archive_path", "member", "length", "is_filing", "content")
 
 
-def archive_scan(archives: DataFrame, outer: DataFrame,
-                 anchor: str = DELIVERY_ANCHOR) -> DataFrame:
+def archive_scan(outer: DataFrame, anchor: str = DELIVERY_ANCHOR) -> DataFrame:
     """Each archive with its delivery year and month and whether it is a readable zip."""
-    headers = outer.filter(F.col("entry").isNull()).select(
-        F.col("archive_path").alias("path"), F.col("error").isNull().alias("readable"))
-    return (zip_archives(archives).select("path", "modification_time", "length")
-            .join(headers, "path", "left")
-            .select("path", "modification_time", "length",
-                    delivery_folder("path", 2, anchor).alias("delivery_year"),
-                    delivery_folder("path", 3, anchor).alias("delivery_month"),
-                    F.coalesce("readable", F.lit(False)).alias("readable")))
+    return (outer.filter(F.col("entry").isNull())
+            .select(F.col("archive_path").alias("path"), "modification_time", "length",
+                    delivery_folder("archive_path", 2, anchor).alias("delivery_year"),
+                    delivery_folder("archive_path", 3, anchor).alias("delivery_month"),
+                    F.col("error").isNull().alias("readable")))
 
 
-def archive_manifest(archives: DataFrame, outer: DataFrame, members: DataFrame) -> DataFrame:
+def archive_manifest(items: DataFrame) -> DataFrame:
     """Per archive: readable, inner zips, other outer entries, members and filings."""
-    top = outer.groupBy("archive_path").agg(
-        F.count_if(F.col("entry").isNull() & F.col("error").isNull()).alias("_ok"),
-        F.count_if(F.col("is_inner_zip")).alias("n_inner_zips"),
-        F.count_if(F.col("entry").isNotNull() & ~F.col("is_inner_zip")).alias("n_top_other"))
-    inner = archive_members(members).groupBy("archive_path").agg(
-        F.count(F.lit(1)).alias("n_members"),
-        F.count_if(F.col("is_filing")).alias("n_filings"))
-    return (zip_archives(archives).select(F.col("path").alias("archive_path"))
-            .join(top, "archive_path", "left").join(inner, "archive_path", "left")
-            .select(F.col("archive_path").alias("path"),
-                    (F.coalesce("_ok", F.lit(0)) > 0).alias("readable"),
-                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                      for c in ("n_inner_zips", "n_top_other", "n_members", "n_filings")]))
+    header = F.col("level") == ARCHIVE
+    member = (F.col("level") == MEMBER) & F.col("error").isNull()
+    counts = items.groupBy("archive_path").agg(
+        F.max(F.when(header, F.col("error").isNull())).alias("readable"),
+        F.max(F.when(header, F.col("n_inner_zips"))).alias("n_inner_zips"),
+        F.max(F.when(header, F.col("n_top_other"))).alias("n_top_other"),
+        F.count_if(member).alias("n_members"),
+        F.count_if(member & F.col("is_filing")).alias("n_filings"))
+    return counts.select(F.col("archive_path").alias("path"), "readable",
+                         *[F.col(c).cast("long").alias(c)
+                           for c in ("n_inner_zips", "n_top_other", "n_members", "n_filings")])

@@ -36,25 +36,12 @@ def document_schema(n_slots: int = DEFAULT_SLOTS) -> T.StructType:
                          T.StructField("_corrupt_record", T.StringType())])
 
 
-def parse_documents(members: DataFrame, n_slots: int = DEFAULT_SLOTS) -> DataFrame:
-    """Parse filing members: (archive_path, member, well_formed, bilan array)."""
-    doc = F.from_xml(F.col("content").cast("string"), document_schema(n_slots), XML_OPTIONS)
-    parsed = members.filter(F.col("is_filing")).select("archive_path", "member",
-                                                       doc.alias("_doc"))
-    return parsed.select("archive_path", "member",
-                         F.col("_doc._corrupt_record").isNull().alias("well_formed"),
-                         F.col("_doc.bilan").alias("bilan"))
+# Columns of one parsed filing.
+FILING_COLUMNS = ["archive_path", "member", "bilan_index", "identite", "pages"]
 
 
-def xml_parse(parsed: DataFrame, n_slots: int = DEFAULT_SLOTS) -> DataFrame:
-    """One row per filing (``bilan``) of each well-formed document.
-
-    Columns: archive_path, member, bilan_index (from 1), identite map, and
-    pages: array of (numero, lines: array of (code, m1..mN slot texts)).
-    """
+def _filing_struct(bilan, n_slots: int):
     slots = [f"m{i}" for i in range(1, n_slots + 1)]
-    rows = (parsed.filter("well_formed")
-            .select("archive_path", "member", F.posexplode("bilan").alias("_pos", "_b")))
 
     def page(p):
         lines = F.transform(F.coalesce(p["liasse"], F.array()),
@@ -62,9 +49,37 @@ def xml_parse(parsed: DataFrame, n_slots: int = DEFAULT_SLOTS) -> DataFrame:
                                                 *[ln[f"_{s}"].alias(s) for s in slots]))
         return F.struct(p["_numero"].alias("numero"), lines.alias("lines"))
 
-    return rows.select(
-        "archive_path", "member",
-        (F.col("_pos") + 1).cast("int").alias("bilan_index"),
-        F.transform_values(F.col("_b.identite"), lambda k, v: F.nullif(v, F.lit("")))
-        .alias("identite"),
-        F.transform(F.coalesce(F.col("_b.detail.page"), F.array()), page).alias("pages"))
+    identite = F.transform_values(bilan["identite"], lambda k, v: F.nullif(v, F.lit("")))
+    pages = F.transform(F.coalesce(bilan["detail"]["page"], F.array()), page)
+    return identite, pages
+
+
+def parse_items(items: DataFrame, n_slots: int = DEFAULT_SLOTS) -> DataFrame:
+    """Parse the filing documents among archive items, keeping every item.
+
+    Adds ``well_formed`` (NULL for items that are not filing documents) and
+    explodes each well-formed document into its filings: ``bilan_index``
+    from 1 in document order, ``identite`` (map of identity tags, empty
+    tags NULL) and ``pages`` (numero and lines of code and slot texts).
+    Other items keep one row with those columns NULL.  Item bytes are
+    dropped once parsed.
+    """
+    is_doc = ((F.col("level") == "member") & F.col("error").isNull()
+              & F.coalesce(F.col("is_filing"), F.lit(False)))
+    doc = F.when(is_doc, F.from_xml(F.col("content").cast("string"),
+                                    document_schema(n_slots), XML_OPTIONS))
+    keep = [c for c in items.columns if c != "content"]
+    parsed = items.select(*keep, doc.alias("_doc")).select(
+        *keep,
+        F.when(is_doc, F.col("_doc._corrupt_record").isNull()).alias("well_formed"),
+        F.col("_doc.bilan").alias("_bilans"))
+    exploded = parsed.select(
+        *keep, "well_formed",
+        F.posexplode_outer(F.when(F.col("well_formed"), F.col("_bilans"))).alias("_pos", "_b"))
+    identite, pages = _filing_struct(F.col("_b"), n_slots)
+    has = F.col("_b").isNotNull()
+    return exploded.select(
+        *keep, "well_formed",
+        F.when(has, F.col("_pos") + 1).cast("int").alias("bilan_index"),
+        F.when(has, identite).alias("identite"),
+        F.when(has, pages).alias("pages"))

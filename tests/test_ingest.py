@@ -144,7 +144,7 @@ def test_members_and_manifest(delivery):
     assert members[("main.zip", "f12.zip/deep.zip")] == (False,)
     assert ("main.zip", "direct.xml") not in members
     manifest = {r["path"].rsplit("/", 1)[1]: r for r in
-                archive_manifest(delivery.archives, delivery.outer, delivery.members).collect()}
+                archive_manifest(delivery.items).collect()}
     assert "readme.txt" not in manifest
     main = manifest["main.zip"]
     assert (main.readable, main.n_inner_zips, main.n_top_other) == (True, 17, 2)
@@ -154,21 +154,21 @@ def test_members_and_manifest(delivery):
 
 def test_scan_reads_delivery_folders(delivery):
     scan = {r["path"].rsplit("/", 1)[1]: r for r in
-            archive_scan(delivery.archives, delivery.outer).collect()}
+            archive_scan(delivery.outer).collect()}
     assert (scan["main.zip"].delivery_year, scan["main.zip"].delivery_month) == ("2024", "09")
     assert scan["stray.zip"].delivery_year is None
     assert scan["cut.zip"].readable is False
 
 
 def test_parse_keeps_single_children_and_blank_tags(delivery):
-    rows = delivery.filings.filter(F.col("member") == "f14.zip/f14.xml").collect()
+    rows = ingest.parsed_filings(delivery).filter(F.col("member") == "f14.zip/f14.xml").collect()
     assert sorted(r.bilan_index for r in rows) == [1, 2]
     assert all(len(r.pages) == 1 and len(r.pages[0].lines) == 1 for r in rows)
     assert rows[0].identite["code_motif"] is None
 
 
 def test_page_filter(delivery):
-    kept = by_member(extract.accounts_page_filter(delivery.filings), "pages", "kept")
+    kept = by_member(extract.accounts_page_filter(ingest.parsed_filings(delivery)), "pages", "kept")
     assert kept[("main.zip", "f15.zip/f15.xml")] == (["01", "04"], False)
     assert kept[("main.zip", "f03.zip/f03.xml")] == (["02"], True)
 
@@ -182,10 +182,10 @@ def test_duplicate_and_redelivered_members(delivery):
 
 
 def test_both_cell_forms_agree(delivery):
-    cells = extract.filing_cells(delivery.filings, delivery.mapping)
-    lines = extract.filing_lines(delivery.filings)
+    cells = extract.filing_cells(ingest.parsed_filings(delivery), delivery.mapping)
+    lines = extract.filing_lines(ingest.parsed_filings(delivery))
     usable = cells.select(*extract.FILING_KEY).distinct()
-    mapping_df = delivery.filings.sparkSession.createDataFrame(
+    mapping_df = delivery.items.sparkSession.createDataFrame(
         list(delivery.mapping.cells), "key string, col_number int, starting_from string")
     long_form = extract.mapping_join(lines.join(usable, extract.FILING_KEY, "left_semi"), mapping_df)
     wide = extract.filing_pivot(long_form, delivery.mapping.keys)
@@ -195,9 +195,9 @@ def test_both_cell_forms_agree(delivery):
 
 
 def test_company_trace(delivery):
-    got = ingest.company_trace(delivery.filings, ["000000011", "000000012"]).collect()
+    got = ingest.company_trace(ingest.parsed_filings(delivery), ["000000011", "000000012"]).collect()
     assert sorted(r.matched for r in got) == []
-    traced = ingest.company_trace(delivery.filings, ["f01"]).collect()
+    traced = ingest.company_trace(ingest.parsed_filings(delivery), ["f01"]).collect()
     assert {r.archive_path.rsplit("/", 1)[1] for r in traced} == {"main.zip", "redelivery.zip"}
 
 
