@@ -14,10 +14,9 @@ EBITDA over net debt, and NOPAT taxes losses too.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ledgerloom.functions.scalars import ratio, round_half_even
+from ledgerloom.operators.amounts import quoted
 
 # Output name, formula; in output column order.  Sums read left to right.
 SUM_METRICS: list[tuple[str, str]] = [
@@ -73,7 +72,7 @@ SUM_METRICS: list[tuple[str, str]] = [
     ("C_BS_Equity_Adj", "BS_Equity - BS_Goodwill + BS_Passif_Ecart - BS_Actif_Ecart"
                         " + BS_Provisions"),
     ("BS_Capital_Employed", "C_BS_Net_Fixed_Assets + C_BS_Working_Capital"),
-    ("BS_Minimum_Cash", None),  # four weeks of cash costs, see _special
+    ("BS_Minimum_Cash", None),  # four weeks of cash costs, rounded half to even
     ("C_BS_Capital_Employed_Adj", "BS_Capital_Employed + BS_Minimum_Cash"),
     ("BS_Working_Capital_Op", "BS_Receivables + BS_Stocks - BS_Payables"),
     ("C_BS_PPE_Gross", "AT + AX + AP + AV + AR + AN"),
@@ -162,34 +161,40 @@ def financial_metrics(df: DataFrame, tax_rate_pct: float = DEFAULT_TAX_RATE_PCT,
 
     ``code_columns`` maps a cell code to the column holding it (default: the
     column named by the code itself).  A code with no column reads as 0.
-    Ratios follow :func:`ratio`; BS_Minimum_Cash rounds half to even.
+    Ratios divide without raising: x/0 is +/-infinity by the sign of x and
+    0/0 is NULL, as :func:`ledgerloom.functions.ratio` does.  BS_Minimum_Cash
+    rounds half to even.  Each dependency layer is one projection.
     """
     code_columns = dict(code_columns or {})
     present = set(df.columns)
+    metrics = set(METRIC_NAMES)
 
-    def operand(name: str) -> Column:
-        if name in set(METRIC_NAMES):
-            return F.col(name)
+    def operand(name: str) -> str:
+        if name in metrics:
+            return quoted(name)
         column = code_columns.get(name, name)
-        return F.col(column) if column in present else F.lit(0.0)
+        return quoted(column) if column in present else "0D"
 
     for layer in _layers(tax_rate_pct):
-        exprs: dict[str, Column] = {}
+        exprs = []
         for name, (kind, arg) in layer.items():
             if kind == "sum":
-                expr = None
+                expr = ""
                 for sign, op in arg:
                     term = operand(op)
-                    if expr is None:
-                        expr = term if sign == "+" else -term
+                    if not expr:
+                        expr = term if sign == "+" else f"(- {term})"
                     else:
-                        expr = expr + term if sign == "+" else expr - term
+                        expr = f"({expr} {sign} {term})"
             elif kind == "min_cash":
-                expr = round_half_even(operand(arg) * F.lit(4.0) / F.lit(52.0))
+                expr = f"(rint({operand(arg)} * 4D / 52D) + 0D)"
             elif kind == "ratio":
-                expr = ratio(operand(arg[0]), operand(arg[1]))
+                n, d = operand(arg[0]), operand(arg[1])
+                expr = (f"CASE WHEN {d} != 0 THEN {n} / {d} "
+                        f"WHEN {n} > 0 THEN CAST('Infinity' AS DOUBLE) "
+                        f"WHEN {n} < 0 THEN CAST('-Infinity' AS DOUBLE) END")
             else:
-                expr = operand(arg[0]) * F.lit(float(arg[1]))
-            exprs[name] = expr.cast("double")
-        df = df.withColumns(exprs)
+                expr = f"({operand(arg[0])} * {float(arg[1])!r}D)"
+            exprs.append(f"CAST({expr} AS DOUBLE) AS {quoted(name)}")
+        df = df.selectExpr(*[quoted(c) for c in df.columns if c not in layer], *exprs)
     return df

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.scalars import rank_in
+from ledgerloom.operators.amounts import quoted
 
 # Filing type priority: complete, consolidated, simplified, bank, insurance.
 TYPE_ORDER = ["C", "K", "S", "B", "A"]
@@ -31,12 +32,12 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column],
     deterministic.  ``extra`` adds aggregate columns over the same groups.
     """
     values = [c for c in df.columns if c not in keys]
-    picked = F.min_by(F.struct(*[F.col(c) for c in values]),
-                      F.struct(*order)).alias("_row")
+    row = F.expr("struct(" + ", ".join(quoted(c) for c in values) + ")")
+    picked = F.min_by(row, F.struct(*order)).alias("_row")
     aggs = [picked] + [e.alias(n) for n, e in (extra or {}).items()]
     out = df.groupBy(*keys).agg(*aggs)
-    return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values],
-                      *(extra or {}).keys())
+    return out.selectExpr(*[quoted(k) for k in keys], "_row.*",
+                          *[quoted(n) for n in (extra or {})])
 
 
 def priority_ranks(df: DataFrame, type_col: str = "code_type_bilan",
