@@ -20,6 +20,7 @@ from ledgerloom.functions.scalars import (
     is_valid_closing_date,
     slot_amount,
 )
+from ledgerloom.operators.amounts import quoted
 from ledgerloom.sources.mapping import CodeMapping
 from ledgerloom.sources.staging import IDENTITY_TAGS
 
@@ -136,19 +137,25 @@ def reject_reason(mapping: CodeMapping) -> Column:
             .when(has_duplicate_code(), "duplicate_code"))
 
 
-def cell_values(mapping: CodeMapping) -> dict[str, Column]:
-    """One expression per mapping key: the mapped slot as a number (needs :func:`with_lines`).
+def cell_sql(mapping: CodeMapping) -> dict[str, str]:
+    """One SQL expression per mapping key: the mapped slot as a number (needs :func:`with_lines`).
 
     NULL when the filing has no line with that code; 0 when the line lacks
     the slot.  With a repeated mapped code the first line is read, but such
     filings are rejected before cells are used.
     """
-    def slots_of(code: str) -> Column:
-        position = F.nullif(F.array_position("_mapped_codes", F.lit(code)), F.lit(0))
-        return F.try_element_at("_mapped_slots", position.cast("int"))
+    out = {}
+    for key, n, line in mapping.cells:
+        code = line.replace("'", "''")
+        position = f"CAST(nullif(array_position(_mapped_codes, '{code}'), 0) AS INT)"
+        out[key] = f"try_element_at(try_element_at(_mapped_slots, {position}), {int(n)})"
+    return out
 
-    return {key: F.try_element_at(slots_of(line), F.lit(n))
-            for key, n, line in mapping.cells}
+
+def with_cells(df: DataFrame, mapping: CodeMapping) -> DataFrame:
+    """Add one column per mapping key with the cell's value, in one projection."""
+    cells = cell_sql(mapping)
+    return df.selectExpr("*", *[f"{sql} AS {quoted(key)}" for key, sql in cells.items()])
 
 
 def filing_cells(filings: DataFrame, mapping: CodeMapping) -> DataFrame:
@@ -159,9 +166,9 @@ def filing_cells(filings: DataFrame, mapping: CodeMapping) -> DataFrame:
     """
     prepared = with_lines(filings, mapping)
     usable = prepared.filter(~has_duplicate_code() & ~has_bad_amount(mapping.n_slots))
-    pairs = F.array(*[F.struct(F.lit(k).alias("key"), v.alias("value"))
-                      for k, v in cell_values(mapping).items()])
-    return usable.select(*FILING_KEY, F.inline(pairs))
+    pairs = ", ".join("named_struct('key', '" + key.replace("'", "''") + f"', 'value', {sql})"
+                      for key, sql in cell_sql(mapping).items())
+    return usable.selectExpr(*[quoted(c) for c in FILING_KEY], f"inline(array({pairs}))")
 
 
 def mapping_join(lines: DataFrame, mapping: DataFrame) -> DataFrame:

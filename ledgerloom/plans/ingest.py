@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.extract import (
     FILING_KEY,
-    cell_values,
-    drop_lines,
+    with_cells,
     has_account_page,
     identity_column,
     reject_reason,
@@ -39,8 +38,9 @@ from ledgerloom.sources.archives import (
     outer_entries,
     zip_archives,
 )
+from ledgerloom.operators.amounts import quoted
 from ledgerloom.sources.mapping import CodeMapping
-from ledgerloom.sources.staging import IDENTITY_TAGS, to_staging_layout
+from ledgerloom.sources.staging import IDENTITY_TAGS
 from ledgerloom.sources.xml import FILING_COLUMNS, parse_items
 from ledgerloom.workspace import fresh_dir
 
@@ -127,7 +127,7 @@ def _usable(d: Delivery) -> DataFrame:
     checked = checked_items(d).filter(F.col("bilan_index").isNotNull()
                                       & F.col("reason").isNull() & good_path(d.anchor)
                                       & has_account_page())
-    return checked.withColumns(cell_values(d.mapping))
+    return with_cells(checked, d.mapping)
 
 
 def zero_result_filings(d: Delivery) -> DataFrame:
@@ -154,15 +154,17 @@ def ingest_filings(d: Delivery) -> DataFrame:
     (including a net-result line lacking its slot) is dropped.
     """
     usable = _usable(d).filter(~F.col(NET_RESULT).eqNullSafe(F.lit(0.0)))
-    wide = usable.select(
-        ingested_filing_id(F.col("archive_path"), F.col("member"), F.col("bilan_index"))
-        .alias("filing_id"),
-        *[identity_column(t).alias(t) for t in IDENTITY_TAGS],
-        *[F.col(k).cast("double").alias(k) for k in d.mapping.keys],
-        "archive_path", "member",
-        delivery_folder("archive_path", 2, d.anchor).alias("delivery_year"),
-        delivery_folder("archive_path", 3, d.anchor).alias("delivery_month"))
-    return to_staging_layout(drop_lines(wide))
+    usable = usable.withColumns({
+        "filing_id": ingested_filing_id(F.col("archive_path"), F.col("member"),
+                                        F.col("bilan_index")),
+        "delivery_year": delivery_folder("archive_path", 2, d.anchor),
+        "delivery_month": delivery_folder("archive_path", 3, d.anchor)})
+    wide = usable.selectExpr(
+        "filing_id",
+        *[f"identite['{t}'] AS {quoted(t)}" for t in IDENTITY_TAGS],
+        *[f"CAST({quoted(k)} AS DOUBLE) AS c_{k.lower()}" for k in d.mapping.keys],
+        "archive_path", "member", "delivery_year", "delivery_month")
+    return wide
 
 
 def company_trace(filings: DataFrame, sirens: list[str]) -> DataFrame:
