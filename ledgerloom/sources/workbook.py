@@ -1,0 +1,125 @@
+"""The form mapping as a spreadsheet workbook (.xlsx).
+
+An .xlsx file is a zip of XML parts.  The first worksheet
+(``xl/worksheets/sheet1.xml``) holds rows of cells addressed like ``B7``;
+text cells usually point into the shared-string table
+(``xl/sharedStrings.xml``).  A small helper takes those two parts out of
+each file; Spark's ``from_xml`` parses them, and the cells become a table:
+the first row names the columns, every further row is one mapping row.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SHEET_PART = "xl/worksheets/sheet1.xml"
+STRINGS_PART = "xl/sharedStrings.xml"
+
+PARTS_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("sheet", T.BinaryType()),
+    T.StructField("strings", T.BinaryType()),
+])
+
+SHEET_SCHEMA = T.StructType([T.StructField("sheetData", T.StructType([
+    T.StructField("row", T.ArrayType(T.StructType([
+        T.StructField("_r", T.StringType()),
+        T.StructField("c", T.ArrayType(T.StructType([
+            T.StructField("_r", T.StringType()),
+            T.StructField("_t", T.StringType()),
+            T.StructField("v", T.StringType()),
+            T.StructField("is", T.StructType([T.StructField("t", T.StringType())])),
+        ]))),
+    ]))),
+]))])
+
+STRINGS_SCHEMA = T.StructType([T.StructField("si", T.ArrayType(T.StructType([
+    T.StructField("t", T.StringType()),
+])))])
+
+
+def _part_reader(sheet: str, strings: str):
+    def read(batches):
+        import io
+        import zipfile
+
+        import pyarrow as pa
+
+        for batch in batches:
+            out = {"path": [], "sheet": [], "strings": []}
+            contents = batch.column("content")
+            for i, path in enumerate(batch.column("path").to_pylist()):
+                try:
+                    z = zipfile.ZipFile(io.BytesIO(contents[i].as_py() or b""))
+                    names = set(z.namelist())
+                    out["path"].append(path)
+                    out["sheet"].append(z.read(sheet) if sheet in names else None)
+                    out["strings"].append(z.read(strings) if strings in names else None)
+                except Exception:
+                    out["path"].append(path)
+                    out["sheet"].append(None)
+                    out["strings"].append(None)
+            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
+                ("path", pa.string()), ("sheet", pa.binary()), ("strings", pa.binary())]))
+
+    return read
+
+
+def workbook_cells(files: DataFrame) -> DataFrame:
+    """Cells of the first worksheet: (path, row, column letters, text value)."""
+    parts = files.select("path", "content").mapInArrow(
+        _part_reader(SHEET_PART, STRINGS_PART), PARTS_SCHEMA)
+    opts = {"ignoreSurroundingSpaces": "false"}
+    parsed = parts.select(
+        "path",
+        F.from_xml(F.col("sheet").cast("string"), SHEET_SCHEMA, opts).alias("_sheet"),
+        F.from_xml(F.col("strings").cast("string"), STRINGS_SCHEMA, opts).alias("_strings"))
+    strings = F.coalesce(F.col("_strings.si"), F.array())
+    cells = (parsed.select("path", strings.alias("_si"),
+                           F.explode(F.col("_sheet.sheetData.row")).alias("_row"))
+             .select("path", "_si", F.explode("_row.c").alias("_c")))
+    ref = F.col("_c._r")
+    value = (F.when(F.col("_c._t") == "s",
+                    F.try_element_at("_si", F.col("_c.v").try_cast("int") + 1)["t"])
+             .when(F.col("_c._t") == "inlineStr", F.col("_c.is.t"))
+             .otherwise(F.col("_c.v")))
+    return cells.select(
+        "path",
+        F.regexp_extract(ref, r"([0-9]+)$", 1).try_cast("int").alias("row"),
+        F.regexp_extract(ref, r"^([A-Z]+)", 1).alias("column"),
+        value.alias("value"))
+
+
+def workbook_table(files: DataFrame) -> DataFrame:
+    """The first worksheet as a table of text: row 1 names the columns.
+
+    Rows are grouped by (file, row), so each group is one spreadsheet row;
+    the header is joined on (file, column letters).
+    """
+    cells = workbook_cells(files)
+    header = (cells.filter(F.col("row") == 1)
+              .select("path", "column", F.col("value").alias("name")))
+    body = cells.filter(F.col("row") > 1).join(header, ["path", "column"])
+    return body.groupBy("path", "row").agg(
+        F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("cells"))
+
+
+def mapping_workbook_load(spark: SparkSession, path: str) -> DataFrame:
+    """Read mapping workbooks (.xlsx) under ``path`` into (key, col_number, starting_from, ...).
+
+    Columns other than the three the extraction needs (``page``,
+    ``label``) are kept when the sheet has them.  Pass the result to
+    :func:`ledgerloom.sources.mapping.mapping_check` before use.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+             .option("recursiveFileLookup", "true").load(path))
+    table = workbook_table(files)
+    cell = F.col("cells")
+    return table.select(
+        cell["key"].alias("key"),
+        cell["col_number"].try_cast("double").cast("int").alias("col_number"),
+        cell["starting_from"].alias("starting_from"),
+        cell["page"].alias("page"),
+        cell["label"].alias("label"))
