@@ -4,6 +4,8 @@
 single task, and a group (a year of the panel, say) can hold a large share
 of all rows.  Here the rank is assembled from pieces of bounded size:
 
+0. Write the input rows once to the shared folder; every step below reads
+   that copy, so the plan that produced them runs once.
 1. Collapse equal values: one row per (group, value) with its multiplicity.
 2. Cut each group's distinct values into ``buckets`` value ranges at
    approximate quantiles (a bounded sketch per group).  The cut points are
@@ -24,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.workspace import shared_root
+from ledgerloom.workspace import fresh_dir
 
 
 def group_percent_rank(df: DataFrame, group: str, value: str, out: str = "pct_rank",
@@ -35,7 +37,9 @@ def group_percent_rank(df: DataFrame, group: str, value: str, out: str = "pct_ra
     value must be filtered out first.
     """
     spark = df.sparkSession
-    shared_root(spark)
+    rows_path = fresh_dir(spark, "rank_input")
+    df.write.parquet(rows_path)
+    df = spark.read.parquet(rows_path)
     distinct = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
     fractions = [i / buckets for i in range(1, buckets)]
     cuts = (distinct.groupBy(group)
