@@ -100,5 +100,5 @@ def compile_mapping(mapping: DataFrame) -> CodeMapping:
     return CodeMapping(tuple((r["key"], int(r["col_number"]), r["starting_from"]) for r in rows))
 
 
-# Reference SQL (DuckDB) for a valid mapping: its three columns.
+# Expected-result SQL (DuckDB) for a valid mapping: its three columns.
 MAPPING_CHECK_SQL = "SELECT key, col_number, starting_from FROM code_map"
