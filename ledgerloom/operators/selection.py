@@ -74,3 +74,20 @@ def best_filing_per_close(df: DataFrame, count_candidates: bool = False) -> Data
 def best_per_year(df: DataFrame, tie_breakers: list[Column]) -> DataFrame:
     """One row per (SIREN, year): highest C_IS_Sales, then ``tie_breakers`` ascending."""
     return first_per_key(df, ["SIREN", "year"], [-F.col("C_IS_Sales"), *tie_breakers])
+
+
+def redelivery_dedup(staged: DataFrame, drop: list[str] | None = None) -> DataFrame:
+    """Drop the delivery and lineage columns, then identical rows.
+
+    A filing delivered again byte for byte becomes one row.  The panel jobs
+    do not need this step: the per-close choice already keeps one of the
+    copies, and it needs the delivery columns this drops.
+    """
+    drop = ["filing_id", "archive_path", "member", "delivery_year", "delivery_month"] \
+        if drop is None else drop
+    return staged.drop(*drop).dropDuplicates()
+
+
+def legacy_distinct(legacy: DataFrame) -> DataFrame:
+    """Remove identical legacy rows."""
+    return legacy.dropDuplicates()

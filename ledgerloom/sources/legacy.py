@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.scalars import pad_siren
 
+# Amount headers: "c_<code>_<label>" in the table, "<CODE> <label>" in a CSV.
 LEGACY_HEADER = re.compile(r"^c_([0-9a-z]{2})_")
+CSV_HEADER = re.compile(r"^(\S{2}) ")
 
 
 def default_code_rule(code: str) -> bool:
@@ -32,10 +34,10 @@ def legacy_header_names(columns: list[str],
     renames: dict[str, str] = {}
     seen: dict[str, str] = {}
     for c in columns:
-        m = LEGACY_HEADER.match(c)
+        m = LEGACY_HEADER.match(c) or CSV_HEADER.match(c)
         if not m:
             continue
-        code = m.group(1).upper()
+        code = m.group(1).upper() if c.startswith("c_") else m.group(1)
         if not rule(code):
             continue
         if code in seen:
@@ -60,12 +62,16 @@ def legacy_load(legacy: DataFrame,
                          *rest)
 
 
-def legacy_csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read a legacy CSV extract with its header, every column as text.
+def legacy_csv_scan(spark: SparkSession, path: str, siren_col: str = "SIREN",
+                    year_col: str = "Années de l'exercice") -> DataFrame:
+    """Read a legacy CSV extract with its header into the legacy table layout.
 
-    Keys stay text, so a blank year never turns the column into floats; amount
-    columns are cast to double afterwards.
+    Every column is read as text, so a blank year never turns the column into
+    floats; the company id and year columns become ``siren`` and
+    ``annee_exercice``, and amount headers (``<CODE> <label>``) are cast to
+    double.
     """
     raw = spark.read.csv(path, header=True, escape='"', inferSchema=False)
-    amounts = [c for c in raw.columns if LEGACY_HEADER.match(c)]
-    return raw.withColumns({c: F.col(c).try_cast("double") for c in amounts})
+    amounts = [c for c in raw.columns if CSV_HEADER.match(c) or LEGACY_HEADER.match(c)]
+    typed = raw.withColumns({c: F.col(c).try_cast("double") for c in amounts})
+    return typed.withColumnsRenamed({siren_col: "siren", year_col: "annee_exercice"})
