@@ -198,3 +198,42 @@ def financial_metrics(df: DataFrame, tax_rate_pct: float = DEFAULT_TAX_RATE_PCT,
             exprs.append(f"CAST({expr} AS DOUBLE) AS {quoted(name)}")
         df = df.selectExpr(*[quoted(c) for c in df.columns if c not in layer], *exprs)
     return df
+
+
+# The metric groups, each a slice of the catalogue in output order.
+INCOME_STATEMENT = METRIC_NAMES[:15]
+BALANCE_CHECKS = ["Check_Actf_Passif", "Check_Total_Assets", "Check_Total_L_E"]
+BALANCE_SHEET = [m for m in METRIC_NAMES[15:39] if m not in BALANCE_CHECKS]
+CAPITAL_STRUCTURE = METRIC_NAMES[39:48]
+PROFITABILITY_RATIOS = METRIC_NAMES[48:]
+
+
+def _only(df: DataFrame, keep: list[str], **kwargs) -> DataFrame:
+    """All metrics computed, then only ``keep`` added; Catalyst prunes the rest."""
+    out = financial_metrics(df, **kwargs)
+    return out.select(*df.columns, *[quoted(m) for m in keep if m not in df.columns])
+
+
+def income_statement(df: DataFrame) -> DataFrame:
+    """The 15 income-statement lines, through EBIT, EBITDA and cash costs."""
+    return _only(df, INCOME_STATEMENT)
+
+
+def balance_sheet(df: DataFrame) -> DataFrame:
+    """The 21 balance-sheet groupings and totals."""
+    return _only(df, BALANCE_SHEET)
+
+
+def balance_checks(df: DataFrame) -> DataFrame:
+    """The three reconciliation residuals, which should be near 0."""
+    return _only(df, BALANCE_CHECKS)
+
+
+def capital_structure(df: DataFrame) -> DataFrame:
+    """Working capital, net debt, capital employed and the other 9 structure measures."""
+    return _only(df, CAPITAL_STRUCTURE)
+
+
+def profitability_ratios(df: DataFrame, tax_rate_pct: float = DEFAULT_TAX_RATE_PCT) -> DataFrame:
+    """NOPAT and the 7 ratios."""
+    return _only(df, PROFITABILITY_RATIOS, tax_rate_pct=tax_rate_pct)

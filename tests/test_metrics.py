@@ -59,3 +59,16 @@ def test_zero_denominators(spark):
     assert row["C_IS_EBITDA_Margin"] == float("inf")
     zero = financial_metrics(spark.createDataFrame([(0.0,)], "FL double")).first()
     assert zero["C_IS_EBITDA_Margin"] is None
+
+
+def test_metric_groups_partition_the_catalogue(spark):
+    from ledgerloom.operators import metrics as m
+
+    groups = [m.INCOME_STATEMENT, m.BALANCE_SHEET, m.BALANCE_CHECKS, m.CAPITAL_STRUCTURE,
+              m.PROFITABILITY_RATIOS]
+    assert [len(g) for g in groups] == [15, 21, 3, 9, 8]
+    assert sorted(sum(groups, [])) == sorted(METRIC_NAMES)
+    row = m.capital_structure(worked_row(spark)).first().asDict()
+    assert row["BS_Capital_Employed"] == 435 and "C_IS_EBITDA" not in row
+    tax = m.profitability_ratios(worked_row(spark), tax_rate_pct=0).first()
+    assert tax["C_IS_NOPAT"] == pytest.approx(120)
