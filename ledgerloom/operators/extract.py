@@ -2,8 +2,9 @@
 
 A parsed filing keeps all of its lines in one row, so everything here is a
 per-row expression over arrays: no join and no shuffle.  The mapping is
-compiled into the expressions (see :class:`CodeMapping`): each cell looks
-up its line among the filing's mapped lines, then its slot.  The long-table form (lines joined to the mapping, then pivoted back)
+compiled into the expressions (see :class:`CodeMapping`): the filing's
+mapped lines become a map from line code to slot amounts, and each cell is
+a lookup in it.  The long-table form (lines joined to the mapping, then pivoted back)
 is kept in :func:`mapping_join` and :func:`filing_pivot` for callers that
 hold lines as rows; both forms give the same cells.
 """
@@ -102,7 +103,7 @@ def with_lines(filings: DataFrame, mapping: CodeMapping) -> DataFrame:
 
 
 def drop_lines(df: DataFrame) -> DataFrame:
-    return df.drop("_lines", "_mapped", "_mapped_codes", "_mapped_slots")
+    return df.drop("_lines", "_mapped", "_mapped_codes", "_mapped_slots", "_cells")
 
 
 def has_duplicate_code() -> Column:
@@ -138,24 +139,30 @@ def reject_reason(mapping: CodeMapping) -> Column:
 
 
 def cell_sql(mapping: CodeMapping) -> dict[str, str]:
-    """One SQL expression per mapping key: the mapped slot as a number (needs :func:`with_lines`).
+    """One SQL expression per mapping key: the mapped slot as a number.
 
-    NULL when the filing has no line with that code; 0 when the line lacks
-    the slot.  With a repeated mapped code the first line is read, but such
-    filings are rejected before cells are used.
+    Reads ``_cells``, the filing's map from line code to slot amounts (see
+    :func:`with_cells`).  NULL when the filing has no line with that code;
+    0 when the line lacks the slot.
     """
     out = {}
     for key, n, line in mapping.cells:
         code = line.replace("'", "''")
-        position = f"CAST(nullif(array_position(_mapped_codes, '{code}'), 0) AS INT)"
-        out[key] = f"try_element_at(try_element_at(_mapped_slots, {position}), {int(n)})"
+        out[key] = f"try_element_at(try_element_at(_cells, '{code}'), {int(n)})"
     return out
 
 
 def with_cells(df: DataFrame, mapping: CodeMapping) -> DataFrame:
-    """Add one column per mapping key with the cell's value, in one projection."""
+    """Add one column per mapping key with the cell's value (needs :func:`with_lines`).
+
+    The filing's mapped lines become one map from line code to slot amounts,
+    built once per filing; each cell is a lookup in it.  The map exists only
+    for filings without a repeated mapped code, the others being rejected.
+    """
     cells = cell_sql(mapping)
-    return df.selectExpr("*", *[f"{sql} AS {quoted(key)}" for key, sql in cells.items()])
+    mapped = df.withColumn("_cells", F.when(~has_duplicate_code(), F.map_from_arrays(
+        F.col("_mapped_codes"), F.col("_mapped_slots"))))
+    return mapped.selectExpr("*", *[f"{sql} AS {quoted(key)}" for key, sql in cells.items()])
 
 
 def filing_cells(filings: DataFrame, mapping: CodeMapping) -> DataFrame:
@@ -166,6 +173,8 @@ def filing_cells(filings: DataFrame, mapping: CodeMapping) -> DataFrame:
     """
     prepared = with_lines(filings, mapping)
     usable = prepared.filter(~has_duplicate_code() & ~has_bad_amount(mapping.n_slots))
+    usable = usable.withColumn("_cells", F.map_from_arrays(F.col("_mapped_codes"),
+                                                          F.col("_mapped_slots")))
     pairs = ", ".join("named_struct('key', '" + key.replace("'", "''") + f"', 'value', {sql})"
                       for key, sql in cell_sql(mapping).items())
     return usable.selectExpr(*[quoted(c) for c in FILING_KEY], f"inline(array({pairs}))")
