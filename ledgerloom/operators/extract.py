@@ -92,7 +92,8 @@ def with_lines(filings: DataFrame, mapping: CodeMapping) -> DataFrame:
     """
     slots = _slots(mapping.n_slots)
     codes = F.array(*[F.lit(c) for c in mapping.line_codes])
-    df = filings.withColumn("_lines", all_lines(mapping.n_slots))
+    df = filings if "_lines" in filings.columns else filings.withColumn(
+        "_lines", all_lines(mapping.n_slots))
     mapped = F.transform(
         F.filter("_lines", lambda ln: F.array_contains(codes, ln["code"])),
         lambda ln: F.struct(ln["code"].alias("code"),

@@ -41,6 +41,7 @@ FILING_COLUMNS = ["archive_path", "member", "bilan_index", "identite", "pages"]
 
 
 def _filing_struct(bilan, n_slots: int):
+    """A bilan element as (identite, pages, lines), lines flattened across pages."""
     slots = [f"m{i}" for i in range(1, n_slots + 1)]
 
     def page(p):
@@ -49,9 +50,17 @@ def _filing_struct(bilan, n_slots: int):
                                                 *[ln[f"_{s}"].alias(s) for s in slots]))
         return F.struct(p["_numero"].alias("numero"), lines.alias("lines"))
 
-    identite = F.transform_values(bilan["identite"], lambda k, v: F.nullif(v, F.lit("")))
-    pages = F.transform(F.coalesce(bilan["detail"]["page"], F.array()), page)
-    return identite, pages
+    def page_lines(p):
+        return F.transform(F.coalesce(p["liasse"], F.array()),
+                           lambda ln: F.struct(p["_numero"].alias("page"),
+                                               ln["_code"].alias("code"),
+                                               *[ln[f"_{s}"].alias(s) for s in slots]))
+
+    raw_pages = F.coalesce(bilan["detail"]["page"], F.array())
+    return F.struct(
+        F.transform_values(bilan["identite"], lambda k, v: F.nullif(v, F.lit(""))).alias("identite"),
+        F.transform(raw_pages, page).alias("pages"),
+        F.flatten(F.transform(raw_pages, page_lines)).alias("lines"))
 
 
 def parse_items(items: DataFrame, n_slots: int = DEFAULT_SLOTS) -> DataFrame:
@@ -60,9 +69,11 @@ def parse_items(items: DataFrame, n_slots: int = DEFAULT_SLOTS) -> DataFrame:
     Adds ``well_formed`` (NULL for items that are not filing documents) and
     explodes each well-formed document into its filings: ``bilan_index``
     from 1 in document order, ``identite`` (map of identity tags, empty
-    tags NULL) and ``pages`` (numero and lines of code and slot texts).
-    Other items keep one row with those columns NULL.  Item bytes are
-    dropped once parsed.
+    tags NULL), ``pages`` (numero and lines of code and slot texts) and
+    ``_lines`` (every line with its page, in document order).  Other items
+    keep one row with those columns NULL.  Item bytes are dropped once
+    parsed.  The filings are shaped before they are exploded, so later
+    filters read them as columns instead of recomputing them.
     """
     is_doc = ((F.col("level") == "member") & F.col("error").isNull()
               & F.coalesce(F.col("is_filing"), F.lit(False)))
@@ -73,13 +84,13 @@ def parse_items(items: DataFrame, n_slots: int = DEFAULT_SLOTS) -> DataFrame:
         *keep,
         F.when(is_doc, F.col("_doc._corrupt_record").isNull()).alias("well_formed"),
         F.col("_doc.bilan").alias("_bilans"))
+    shaped = F.transform(F.col("_bilans"), lambda b: _filing_struct(b, n_slots))
     exploded = parsed.select(
         *keep, "well_formed",
-        F.posexplode_outer(F.when(F.col("well_formed"), F.col("_bilans"))).alias("_pos", "_b"))
-    identite, pages = _filing_struct(F.col("_b"), n_slots)
-    has = F.col("_b").isNotNull()
+        F.posexplode_outer(F.when(F.col("well_formed"), shaped)).alias("_pos", "_b"))
     return exploded.select(
         *keep, "well_formed",
-        F.when(has, F.col("_pos") + 1).cast("int").alias("bilan_index"),
-        F.when(has, identite).alias("identite"),
-        F.when(has, pages).alias("pages"))
+        F.when(F.col("_b").isNotNull(), F.col("_pos") + 1).cast("int").alias("bilan_index"),
+        F.col("_b.identite").alias("identite"),
+        F.col("_b.pages").alias("pages"),
+        F.col("_b.lines").alias("_lines"))
