@@ -12,6 +12,7 @@ from ledgerloom.functions.scalars import (
     rank_in,
     ratio,
     round_half_even,
+    row_digest,
     slot_amount,
 )
 
@@ -27,5 +28,6 @@ __all__ = [
     "rank_in",
     "ratio",
     "round_half_even",
+    "row_digest",
     "slot_amount",
 ]

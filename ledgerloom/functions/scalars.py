@@ -105,3 +105,20 @@ def rank_in(c: Column | str, order: list[str]) -> Column:
 def is_finite(x: Column | str) -> Column:
     x = _col(x)
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(POS_INF))
+
+
+def row_digest(df_columns: list[tuple[str, str]]) -> Column:
+    """A SHA-256 digest of a row's values, for grouping equal rows cheaply.
+
+    ``df_columns`` is (name, type) pairs as in ``DataFrame.dtypes``.  Rows
+    with equal values, NULLs included, get equal digests; -0.0 counts as 0.0,
+    as in grouping.  Only the 32-byte digest travels through a shuffle
+    instead of the whole row.
+    """
+    fields = []
+    for name, kind in df_columns:
+        col = F.col(name)
+        if kind in ("double", "float"):
+            col = col + F.lit(0.0)
+        fields.append(col.alias(name))
+    return F.sha2(F.to_json(F.struct(*fields)), 256)
