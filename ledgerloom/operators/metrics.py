@@ -124,6 +124,29 @@ def formula_codes() -> list[str]:
     return codes
 
 
+def required_codes(metrics: list[str]) -> list[str]:
+    """The cell codes the given metrics read, directly or through other metrics."""
+    formulas = {m: f for m, f in SUM_METRICS}
+    formulas["BS_Minimum_Cash"] = "C_IS_Cash_Costs"
+    for m, n, d in RATIO_METRICS:
+        formulas[m] = f"{n} + {d}" if d else n
+    names = set(METRIC_NAMES)
+    codes: set[str] = set()
+    seen: set[str] = set()
+    todo = list(metrics)
+    while todo:
+        m = todo.pop()
+        if m in seen:
+            continue
+        seen.add(m)
+        for _, operand in _terms(formulas[m]):
+            if operand in names:
+                todo.append(operand)
+            else:
+                codes.add(operand)
+    return sorted(codes)
+
+
 def _layers(tax_rate_pct: float) -> list[dict[str, object]]:
     """Group the metrics into dependency layers of (name -> formula spec)."""
     depth: dict[str, int] = {}

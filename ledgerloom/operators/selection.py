@@ -25,13 +25,16 @@ UNRANKED = 1 << 30
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column],
-                  extra: dict[str, Column] | None = None) -> DataFrame:
+                  extra: dict[str, Column] | None = None,
+                  carry: list[str] | None = None) -> DataFrame:
     """Keep, for each key, the row with the smallest ``order`` struct.
 
     ``order`` must be a total order within a key for the result to be
     deterministic.  ``extra`` adds aggregate columns over the same groups.
+    ``carry`` lists the columns kept from the winning row (default: all but
+    the keys); columns used only for ordering need not be carried.
     """
-    values = [c for c in df.columns if c not in keys]
+    values = [c for c in (df.columns if carry is None else carry) if c not in keys]
     row = F.expr("struct(" + ", ".join(quoted(c) for c in values) + ")")
     picked = F.min_by(row, F.struct(*order)).alias("_row")
     aggs = [picked] + [e.alias(n) for n, e in (extra or {}).items()]
