@@ -13,7 +13,8 @@ the one step that runs Python on executors, in two ``mapInArrow`` passes:
 Between the two, inner zips are hash-partitioned by (archive, inner zip), so
 one very large archive is unpacked by many tasks instead of one.  Every job
 reads archives through this single chain, so each archive is read once per
-job.  Output is yielded in bounded Arrow batches.  The Python functions are built by
+job.  Output is yielded in bounded Arrow batches, and archives are read in place from the
+Arrow buffers Spark hands over, without a copy.  The Python functions are built by
 factories so that they are shipped by value and need nothing of this
 package on the executors.
 """
@@ -97,7 +98,6 @@ def delivery_folder(path: Column | str, n: int, anchor: str = DELIVERY_ANCHOR) -
 
 def _outer_reader():
     def read(batches):
-        import io
         import zipfile
 
         import pyarrow as pa
@@ -137,7 +137,7 @@ def _outer_reader():
             for i, path in enumerate(paths):
                 head = (path, times[i], lengths[i], None, None, None)
                 try:
-                    archive = zipfile.ZipFile(io.BytesIO(contents[i].as_py() or b""))
+                    archive = zipfile.ZipFile(pa.BufferReader(contents[i].as_buffer()))
                     infos = archive.infolist()
                 except Exception:
                     add(*head, "bad_archive", 0, 0)
@@ -164,7 +164,6 @@ def _outer_reader():
 
 def _inner_reader():
     def read(batches):
-        import io
         import zipfile
 
         import pyarrow as pa
@@ -200,7 +199,7 @@ def _inner_reader():
                              None, None)]
                 else:
                     try:
-                        z = zipfile.ZipFile(io.BytesIO(contents[i].as_py() or b""))
+                        z = zipfile.ZipFile(pa.BufferReader(contents[i].as_buffer()))
                         rows = []
                         for info in z.infolist():
                             rows.append((path, "member", inner, f"{inner}/{info.filename}",

@@ -42,7 +42,6 @@ STRINGS_SCHEMA = T.StructType([T.StructField("si", T.ArrayType(T.StructType([
 
 def _part_reader(sheet: str, strings: str):
     def read(batches):
-        import io
         import zipfile
 
         import pyarrow as pa
@@ -52,7 +51,7 @@ def _part_reader(sheet: str, strings: str):
             contents = batch.column("content")
             for i, path in enumerate(batch.column("path").to_pylist()):
                 try:
-                    z = zipfile.ZipFile(io.BytesIO(contents[i].as_py() or b""))
+                    z = zipfile.ZipFile(pa.BufferReader(contents[i].as_buffer()))
                     names = set(z.namelist())
                     out["path"].append(path)
                     out["sheet"].append(z.read(sheet) if sheet in names else None)
