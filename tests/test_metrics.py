@@ -2,7 +2,7 @@ import pytest
 
 from ledgerloom.operators.metrics import METRIC_NAMES, financial_metrics, formula_codes
 
-# The worked filing, amounts in thousands; every other code is 0.
+# A worked filing made up for the test, amounts in thousands; every other code is 0.
 WORKED = dict(FL=1000, FR=1050, GF=900, FM=10, FN=5, HJ=15, GA=40, GB=5, FY=200, FZ=80,
               FW=150, FS=300, AT=500, AU=200, AH=50, CF=120, BX=210, BY=10, BR=80, BS=5,
               CO=960, DL=345, DU=250, DX=100, DY=50, EE=745, DI=90)

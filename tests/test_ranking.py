@@ -7,6 +7,8 @@ from ledgerloom.operators.ranking import group_percent_rank
 
 
 def test_percent_rank_matches_window(spark):
+    # Made-up ids and values: three groups, many ties, one group of one row
+    # and a large group of equal values.
     rng = random.Random(7)
     rows = [(f"id{i}", rng.choice(["2019", "2020", "2021"]), float(rng.randint(-20, 20)) / 4)
             for i in range(3000)]
