@@ -181,6 +181,15 @@ def filing_cells(filings: DataFrame, mapping: CodeMapping) -> DataFrame:
     return usable.selectExpr(*[quoted(c) for c in FILING_KEY], f"inline(array({pairs}))")
 
 
+def net_result_filter(filings: DataFrame, column: str = "DI") -> DataFrame:
+    """Drop filings whose net result is exactly 0; keep those without one.
+
+    A missing net-result line is NULL and passes; a net-result line lacking
+    its slot reads as 0 and is dropped.
+    """
+    return filings.filter(~F.col(column).eqNullSafe(F.lit(0.0)))
+
+
 def mapping_join(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     """Long form: each line joined to the mapping keys read from it, with the slot value.
 

@@ -26,6 +26,7 @@ from ledgerloom.operators.extract import (
     with_cells,
     has_account_page,
     identity_column,
+    net_result_filter,
     reject_reason,
     with_lines,
 )
@@ -153,7 +154,7 @@ def ingest_filings(d: Delivery) -> DataFrame:
     A filing without a net-result line is kept; one whose net result is 0
     (including a net-result line lacking its slot) is dropped.
     """
-    usable = _usable(d).filter(~F.col(NET_RESULT).eqNullSafe(F.lit(0.0)))
+    usable = net_result_filter(_usable(d), NET_RESULT)
     usable = usable.withColumns({
         "filing_id": ingested_filing_id(F.col("archive_path"), F.col("member"),
                                         F.col("bilan_index")),
