@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def panel_sort(panel: DataFrame) -> DataFrame:
+    """Order the panel by SIREN, then year, with a range-partitioned global sort."""
+    return panel.orderBy("SIREN", "year")
+
+
 def parquet_export(panel: DataFrame, path: str) -> None:
     """Write the panel as Parquet, ordered by SIREN then year.
 
     The output is a folder of files; it is never partitioned by company,
     which would create one folder per company.
     """
-    panel.orderBy("SIREN", "year").write.mode("overwrite").parquet(path)
+    panel_sort(panel).write.mode("overwrite").parquet(path)
 
 
 def csv_export(panel: DataFrame, path: str) -> None:
@@ -20,7 +25,7 @@ def csv_export(panel: DataFrame, path: str) -> None:
     Double-quote quoting, backslash escape, comma separator, LF line ends and
     a header row.  Infinite ratios print as 'Infinity' and '-Infinity'.
     """
-    (panel.orderBy("SIREN", "year").write.mode("overwrite")
+    (panel_sort(panel).write.mode("overwrite")
      .option("header", "true").option("quote", '"').option("escape", "\\")
      .option("sep", ",").option("lineSep", "\n").csv(path))
 
