@@ -54,3 +54,25 @@ def test_slot_amounts(spark):
     texts = ["12", "-3.5", "12,5", "1e3", "", None, "+7"]
     assert one_column(spark, texts, plain_number) == [12.0, -3.5, None, None, None, None, 7.0]
     assert one_column(spark, texts, slot_amount) == [12.0, -3.5, None, None, None, 0.0, 7.0]
+
+
+def test_rounding_and_ratio_match_python_on_random_values(spark):
+    import random
+
+    rng = random.Random(11)
+    values = [rng.choice([rng.uniform(-1e7, 1e7), rng.randint(-40, 40) * 500.0, 0.0, -0.0])
+              for _ in range(300)]
+    pairs = [(a, rng.choice([0.0, b])) for a, b in zip(values, reversed(values))]
+    df = spark.createDataFrame(pairs, "n double, d double")
+    rows = df.select("n", "d", round_half_even(F.col("n") / 1000).alias("r"),
+                     ratio("n", "d").alias("q")).collect()
+    for r in rows:
+        assert r["r"] == float(round(r["n"] / 1000))
+        if r["d"] != 0:
+            assert r["q"] == r["n"] / r["d"]
+        elif r["n"] > 0:
+            assert r["q"] == float("inf")
+        elif r["n"] < 0:
+            assert r["q"] == float("-inf")
+        else:
+            assert r["q"] is None
