@@ -92,7 +92,7 @@ def mapping_check(mapping: DataFrame) -> DataFrame:
 
 
 def compile_mapping(mapping: DataFrame) -> CodeMapping:
-    """Validate and bring the mapping to the driver (at most ``MAX_KEYS`` rows)."""
+    """Validate and bring the mapping to the Spark driver (at most ``MAX_KEYS`` rows)."""
     checked = mapping_check(mapping)
     rows = checked.orderBy("key").limit(MAX_KEYS + 1).collect()
     if len(rows) > MAX_KEYS:
