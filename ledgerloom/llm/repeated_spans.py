@@ -16,8 +16,8 @@ it many times over, so only some suffixes take part:
    smallest document of each run of equal ones, and compares the windows of
    the rest.
 
-A text that is a whole copy of an earlier one is settled in the first step,
-so large groups of copies send no suffixes.
+Texts that are whole copies of an earlier one are found by their digest
+beforehand and take no part in this, so large groups of copies cost nothing more.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.storage import wider
+from ledgerloom.llm.storage import stored, wider
 from ledgerloom.llm.text_blocks import mix, span_hashes, text_blocks
 
 SPAN = 50
@@ -39,12 +39,12 @@ REACH = SPAN - GRAM + 1
 BEFORE = REACH - 1
 CONTEXT = BEFORE + SPAN
 #: Bytes of text per partition; shuffles get as many partitions as the corpus needs.
-PARTITION_BYTES = 16 << 20
-WHOLE_TEXT = -1
+PARTITION_BYTES = 8 << 20
 
-_LANDMARKS = "part int, grams binary, docs binary, versions binary, starts binary"
+_LANDMARKS = "part int, size int, grams binary, docs binary, versions binary, starts binary"
 _SHARED = "_doc long, _version int, _start int"
-_SUFFIXES = "part int, docs binary, versions binary, starts binary, firsts binary, lasts binary, contexts binary"
+_SUFFIXES = ("part int, size int, docs binary, versions binary, starts binary, firsts binary, lasts binary, "
+             "contexts binary")
 _RUNS = "_doc long, _version int, _first int, _last int"
 
 
@@ -111,18 +111,23 @@ def multikey_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed(part: np.ndarray, columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
-    """One row per partition number, each holding its entries of every column as bytes."""
+    """One row per partition number, each holding its entries of every column, compressed."""
     order = np.argsort(part, kind="stable")
     numbers, firsts = np.unique(part[order], return_index=True)
-    rows = [[c[piece].tobytes() for piece in np.split(order, firsts[1:])] for c in columns]
-    return pa.record_batch([pa.array(numbers, pa.int32()), *(pa.array(r, pa.binary()) for r in rows)], names)
+    rows = [[pa.compress(c[piece].tobytes(), "zstd", asbytes=True) for piece in np.split(order, firsts[1:])]
+            for c in columns]
+    sizes = np.diff(firsts, append=len(order))
+    return pa.record_batch([pa.array(numbers, pa.int32()), pa.array(sizes, pa.int32()),
+                            *(pa.array(r, pa.binary()) for r in rows)], names)
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch], kinds: list[str]) -> list[np.ndarray]:
+def _unpacked(batches: Iterator[pa.RecordBatch], kinds: list[str], widths: list[int]) -> list[np.ndarray]:
     pieces: list[list[bytes]] = [[] for _ in kinds]
     for batch in batches:
-        for k, column in enumerate(batch.columns[1:]):
-            pieces[k] += column.to_pylist()
+        sizes = batch.column(1).to_pylist()
+        for k, column in enumerate(batch.columns[2:]):
+            pieces[k] += [pa.decompress(value, n * widths[k], "zstd", asbytes=True)
+                          for value, n in zip(column.to_pylist(), sizes)]
     return [np.frombuffer(b"".join(p), kind) for p, kind in zip(pieces, kinds)]
 
 
@@ -131,7 +136,7 @@ def _names(schema: str) -> list[str]:
 
 
 def _find_landmarks(parts: int):
-    """Map each text to its landmarks, and to a hash of the whole text."""
+    """Map each text to its landmarks, packed by partitions of their hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -141,13 +146,10 @@ def _find_landmarks(parts: int):
                 hashes = gram_hashes(data)
                 starts = landmarks(hashes, window_minima(hashes, bounds))
                 text = np.searchsorted(bounds, starts, "right") - 1
-                long = np.flatnonzero(np.diff(bounds) >= SPAN)
-                whole = span_hashes(data, bounds[long], bounds[long + 1]) ^ np.uint64(0x5555555555555555)
-                rows = first + np.concatenate([text, long])
-                held.append((np.concatenate([hashes[starts], whole]), docs[rows], versions[rows],
-                             np.concatenate([starts - bounds[text], np.full(len(long), WHOLE_TEXT)]).astype("<i4")))
+                rows = first + text
+                held.append((hashes[starts], docs[rows], versions[rows], (starts - bounds[text]).astype("<i4")))
                 size += len(rows)
-            if size > 2_000_000:
+            if size > 400_000:
                 yield pack(held)
                 held, size = [], 0
         if size:
@@ -162,16 +164,15 @@ def _find_landmarks(parts: int):
 
 
 def _find_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Landmarks that occur in several documents; of whole texts, all but the first copy."""
-    grams, docs, versions, starts = _unpacked(batches, ["<u8", "<i8", "<i4", "<i4"])
+    """Landmarks that occur in several documents."""
+    grams, docs, versions, starts = _unpacked(batches, ["<u8", "<i8", "<i4", "<i4"], [8, 8, 4, 4])
     if not len(grams):
         return
     order = np.argsort(grams, kind="stable")
     new = np.flatnonzero(np.diff(grams[order], prepend=~grams[order[:1]]) != 0)
     sizes = np.diff(new, append=len(order))
     least, most = (np.repeat(f.reduceat(docs[order], new), sizes) for f in (np.minimum, np.maximum))
-    whole = starts[order] == WHOLE_TEXT
-    kept = order[(least < most) & (~whole | (docs[order] > least))]
+    kept = np.sort(order[least < most])
     yield pa.record_batch([docs[kept], versions[kept], starts[kept]], _names(_SHARED))
 
 
@@ -194,8 +195,10 @@ def _find_suffixes(splitters: np.ndarray):
 
     def pack(held: list) -> pa.RecordBatch:
         docs, versions, starts, firsts, lasts, around = (np.concatenate(x) for x in zip(*held))
-        part = np.searchsorted(splitters, leading(around[:, BEFORE:]), "right")
-        return _packed(part, [docs, versions, starts, firsts, lasts, around], _names(_SUFFIXES))
+        lead = leading(around[:, BEFORE:])
+        order = np.argsort(lead, kind="stable")  # neighbours look alike, which packs well
+        columns = [c[order] for c in (docs, versions, starts, firsts, lasts, around)]
+        return _packed(np.searchsorted(splitters, lead[order], "right"), columns, _names(_SUFFIXES))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -205,17 +208,13 @@ def _find_suffixes(splitters: np.ndarray):
             for row in rows.tolist():
                 starts = np.unique(found[row].values.to_numpy())
                 text = batch.column("_bytes")[row].as_py()
-                if starts[0] == WHOLE_TEXT:
-                    entry = (np.array([0]), np.array([0]), np.array([len(text) - SPAN]), np.zeros((1, CONTEXT), np.uint8))
-                else:
-                    first, last, around = of_text(text, starts.astype(np.int64))
-                    entry = (starts, first, last, around)
-                n = len(entry[0])
+                first, last, around = of_text(text, starts.astype(np.int64))
+                n = len(starts)
                 held.append((np.full(n, batch.column("_doc")[row].as_py(), "<i8"),
                              np.full(n, batch.column("_version")[row].as_py(), "<i4"),
-                             *(x.astype("<i4") for x in entry[:3]), entry[3]))
+                             *(x.astype("<i4") for x in (starts, first, last)), around))
                 size += n
-                if size > 200_000:
+                if size > 100_000:
                     yield pack(held)
                     held, size = [], 0
         if size:
@@ -233,27 +232,21 @@ def leading(suffixes: np.ndarray) -> np.ndarray:
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows of a range that also start in a smaller document, as runs of starts."""
     docs, versions, starts, firsts, lasts, flat = _unpacked(
-        batches, ["<i8", "<i4", "<i4", "<i4", "<i4", "u1"])
-    around = flat.reshape(-1, CONTEXT)
-    whole = np.flatnonzero(~around.any(1) & (firsts == 0) & (starts == 0))
-    if len(whole):
-        yield pa.record_batch([docs[whole], versions[whole], firsts[whole], lasts[whole]], _names(_RUNS))
-    rest = np.setdiff1d(np.arange(len(docs)), whole)
-    ahead, behind = (starts - firsts)[rest], (starts - lasts)[rest]
-    if not len(rest):
+        batches, ["<i8", "<i4", "<i4", "<i4", "<i4", "u1"], [8, 4, 4, 4, 4, CONTEXT])
+    if not len(docs):
         return
-    suffixes = np.concatenate([around[rest, BEFORE:], around[rest, :BEFORE],
-                               np.stack([ahead, behind], 1).astype(np.uint8), np.zeros((len(rest), 2), np.uint8)], 1)
+    around, ahead, behind = flat.reshape(-1, CONTEXT), starts - firsts, starts - lasts
+    suffixes = np.concatenate([around[:, BEFORE:], around[:, :BEFORE], np.stack([ahead, behind], 1).astype(np.uint8),
+                               np.zeros((len(docs), 2), np.uint8)], 1)
     keys = np.ascontiguousarray(suffixes).view(">u8").astype(np.uint64)
-    order, run = multikey_order(keys)
-    members = rest[order]
+    members, run = multikey_order(keys)
     heads = np.flatnonzero(np.diff(run, prepend=-1))
     least = np.minimum.reduceat(docs[members], heads)
     later = members[docs[members] > least[run]]
     if len(later):
         yield pa.record_batch([docs[later], versions[later], firsts[later], lasts[later]], _names(_RUNS))
     # Runs that share a leading gram differ further on: compare them window by window.
-    lead = keys[order[heads], :2]
+    lead = keys[members[heads], :2]
     group = np.cumsum(np.any(np.diff(lead, axis=0, prepend=~lead[:1]) != 0, axis=1)) - 1
     mixed = np.flatnonzero(np.bincount(group)[group] > 1)
     cuts = np.flatnonzero(np.diff(group[mixed], prepend=-1))
@@ -263,8 +256,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = int(cuts[end]) if end < len(cuts) else len(mixed)
         runs = mixed[at:end]
         some = members[heads[runs]]
-        hit, offsets = _repeated_windows(around[some], (starts - firsts)[some], (starts - lasts)[some],
-                                         least[runs], group[runs])
+        hit, offsets = _repeated_windows(around[some], ahead[some], behind[some], least[runs], group[runs])
         # Every place where the run's smallest document has this suffix gets the run's result.
         sizes = np.diff(heads, append=len(members))[runs]
         places = np.repeat(heads[runs] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
@@ -318,21 +310,31 @@ def _cut(text: bytes, runs: list[tuple[int, int]]) -> tuple[bytes, int, int]:
     return np.frombuffer(text, np.uint8)[~removed].tobytes(), int(removed.sum()), spans
 
 
-def _corpus_shape(docs: DataFrame) -> tuple[int, np.ndarray]:
-    """How many partitions the texts need, and splitters of their leading bytes.
+def _partitions(docs: DataFrame) -> int:
+    """How many partitions the texts need."""
+    size = docs.agg(F.sum(F.octet_length("_bytes"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PARTITION_BYTES + 1)
+
+
+def _splitters(docs: DataFrame, parts: int) -> np.ndarray:
+    """Leading bytes that part the corpus's suffixes into ranges of about equal size.
 
     One string of each document, at a place that depends on its text, stands
     for the corpus.
     """
-    size = F.octet_length("_bytes")
-    place = F.pmod("_version", F.greatest(size - GRAM, F.lit(1))) + 1
+    place = F.pmod("_version", F.greatest(F.octet_length("_bytes") - GRAM, F.lit(1))) + 1
     sample = F.conv(F.hex(F.substring("_bytes", place, 7)), 16, 10).cast("long")
-    sampled = docs.select(size.alias("size"), sample.alias("sample"))
-    shape = sampled.agg(F.sum("size").alias("size"), F.percentile_approx(
-        "sample", [i / 512 for i in range(1, 512)], 20_000).alias("splitters")).first()
-    shuffle = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(shuffle, (shape["size"] or 0) // PARTITION_BYTES + 1)
-    return parts, np.array(shape["splitters"] or [], np.int64)
+    cuts = docs.agg(F.percentile_approx(sample, [i / parts for i in range(1, parts)] or [0.5], 20_000)).first()[0]
+    return np.array(cuts or [], np.int64)
+
+
+def _copies(docs: DataFrame) -> DataFrame:
+    """(``_doc``, ``_version``, ``size``) of texts that are whole copies of a smaller document's."""
+    texts = docs.select("_doc", "_version", F.octet_length("_bytes").alias("size"), F.md5("_bytes").alias("digest"))
+    texts = texts.where(F.col("size") >= SPAN)
+    first = texts.groupBy("digest", "size").agg(F.min("_doc").alias("least"))
+    copies = texts.join(first, ["digest", "size"]).where("_doc > least")
+    return stored(copies.select("_doc", "_version", "size").distinct(), "copies")
 
 
 def remove_repeated_spans(docs: DataFrame) -> DataFrame:
@@ -348,14 +350,18 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
         raise ValueError(f"docs already has columns {sorted(clash)}")
     base = docs.withColumns({"_doc": F.col("doc_id").cast("long"), "_version": F.hash("text"),
                              "_bytes": F.coalesce(F.col("text"), F.lit("")).cast("binary")})
-    parts, splitters = _corpus_shape(base)
-    found = base.where("_doc is not null").select("_doc", "_version", "_bytes").mapInArrow(
-        _find_landmarks(parts), _LANDMARKS)
+    row = ["_doc", "_version"]
+    parts = _partitions(base)
+    splitters = _splitters(base, parts)
+    copies = _copies(base)
+    fresh = base.join(copies, row, "left_anti").where("_doc is not null")
+    found = fresh.select(*row, "_bytes").mapInArrow(_find_landmarks(parts), _LANDMARKS)
     shared = found.repartitionById(parts, F.col("part")).mapInArrow(_find_shared, _SHARED)
-    by_text = shared.groupBy("_doc", "_version").agg(F.collect_list("_start").alias("_starts"))
-    suffixes = base.join(by_text, ["_doc", "_version"], "left").mapInArrow(_find_suffixes(splitters), _SUFFIXES)
+    by_text = shared.groupBy(*row).agg(F.collect_list("_start").alias("_starts"))
+    suffixes = base.join(by_text, row, "left").mapInArrow(_find_suffixes(splitters), _SUFFIXES)
     runs = suffixes.repartitionById(len(splitters) + 1, F.col("part")).mapInArrow(_compare, _RUNS)
-    cuts = runs.groupBy("_doc", "_version").agg(F.collect_list(F.struct("_first", "_last")).alias("_runs"))
+    runs = runs.unionByName(copies.select(*row, F.lit(0).alias("_first"), (F.col("size") - SPAN).alias("_last")))
+    cuts = runs.groupBy(*row).agg(F.collect_list(F.struct("_first", "_last")).alias("_runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -374,4 +380,4 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch([*(batch.column(n) for n in names), *columns], [*names, *added])
 
     schema = wider(docs, "kept binary, n_bytes long, n_removed long, n_spans long")
-    return base.join(cuts, ["_doc", "_version"], "left").mapInArrow(cut, schema)
+    return base.join(cuts, row, "left").mapInArrow(cut, schema)
