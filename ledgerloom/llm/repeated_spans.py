@@ -40,6 +40,9 @@ BEFORE = REACH - 1
 CONTEXT = BEFORE + SPAN
 #: Bytes of text per partition; shuffles get as many partitions as the corpus needs.
 PARTITION_BYTES = 8 << 20
+#: Bytes of a landmark's hash that are shuffled.  A collision only sends a suffix in vain.
+HASH_BYTES = 6
+_CODEC = pa.Codec("zstd", compression_level=6)
 
 _LANDMARKS = "part int, size int, grams binary, docs binary, versions binary, starts binary"
 _SHARED = "_doc long, _version int, _start int"
@@ -114,7 +117,7 @@ def _packed(part: np.ndarray, columns: list[np.ndarray], names: list[str]) -> pa
     """One row per partition number, each holding its entries of every column, compressed."""
     order = np.argsort(part, kind="stable")
     numbers, firsts = np.unique(part[order], return_index=True)
-    rows = [[pa.compress(c[piece].tobytes(), "zstd", asbytes=True) for piece in np.split(order, firsts[1:])]
+    rows = [[_CODEC.compress(c[piece].tobytes(), asbytes=True) for piece in np.split(order, firsts[1:])]
             for c in columns]
     sizes = np.diff(firsts, append=len(order))
     return pa.record_batch([pa.array(numbers, pa.int32()), pa.array(sizes, pa.int32()),
@@ -126,7 +129,7 @@ def _unpacked(batches: Iterator[pa.RecordBatch], kinds: list[str], widths: list[
     for batch in batches:
         sizes = batch.column(1).to_pylist()
         for k, column in enumerate(batch.columns[2:]):
-            pieces[k] += [pa.decompress(value, n * widths[k], "zstd", asbytes=True)
+            pieces[k] += [_CODEC.decompress(value, n * widths[k], asbytes=True)
                           for value, n in zip(column.to_pylist(), sizes)]
     return [np.frombuffer(b"".join(p), kind) for p, kind in zip(pieces, kinds)]
 
@@ -158,16 +161,18 @@ def _find_landmarks(parts: int):
     def pack(held: list) -> pa.RecordBatch:
         grams, docs, versions, starts = (np.concatenate(x) for x in zip(*held))
         part = (mix(grams) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-        return _packed(part, [grams, docs, versions, starts], _names(_LANDMARKS))
+        short = grams.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
+        return _packed(part, [short, docs, versions, starts], _names(_LANDMARKS))
 
     return run
 
 
 def _find_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Landmarks that occur in several documents."""
-    grams, docs, versions, starts = _unpacked(batches, ["<u8", "<i8", "<i4", "<i4"], [8, 8, 4, 4])
-    if not len(grams):
+    short, docs, versions, starts = _unpacked(batches, ["u1", "<i8", "<i4", "<i4"], [HASH_BYTES, 8, 4, 4])
+    if not len(docs):
         return
+    grams = np.pad(short.reshape(-1, HASH_BYTES), ((0, 0), (0, 8 - HASH_BYTES))).view("<u8").ravel()
     order = np.argsort(grams, kind="stable")
     new = np.flatnonzero(np.diff(grams[order], prepend=~grams[order[:1]]) != 0)
     sizes = np.diff(new, append=len(order))
