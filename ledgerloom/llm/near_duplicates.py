@@ -199,7 +199,8 @@ def near_duplicates(docs: DataFrame, *, threshold: float = 0.8, recall: float =
                          _meet(threshold - spread), "u long, v long")
     candidates = connected_components(met).withColumnRenamed("vertex", "doc_id")
 
-    texts = source.join(candidates, "doc_id").join(heads, "doc_id")
+    # A merge join at every size: few candidates here still mean many in a larger corpus.
+    texts = source.join(candidates.join(heads, "doc_id").hint("merge"), "doc_id")
     links = stored(compare_groups(in_block_pairs(texts, "component", "doc_id", TEXT_BLOCK), "component",
                                   _verify(threshold), _LINKS), "links")
     copies = members.select(F.col("doc_id").alias("u"), F.col("first").alias("v"))
