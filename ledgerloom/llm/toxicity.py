@@ -3,7 +3,8 @@
 A term is the hash of a lower-case word, present or not.  Besides a weight,
 each term has a short vector, and the product of two terms' vectors weighs
 the pair: an insult next to the mention of a group can count for more than
-both alone.  Terms too rare to learn from have no weight at all.
+both alone.  Only terms that lean clearly towards one label take part, since a
+model of all would learn the sample's rare words by heart.
 """
 
 from __future__ import annotations
@@ -19,29 +20,32 @@ from ledgerloom.llm.samples import labelled_sample
 from ledgerloom.llm.storage import wider
 from ledgerloom.llm.text_blocks import TextBlock, text_blocks, words
 
-TERM_BITS = 18
+TERM_BITS = 31
 #: The most labelled documents a model is fitted on.
 SAMPLE_ROWS = 16_000
-LEAST_DOCUMENTS = 8
+LEAST_DOCUMENTS = 4
+#: Standard errors by which a term's share of toxic documents must differ from the sample's.
+LEAST_LEANING = 4.0
 
 
 class TermModel(NamedTuple):
-    """A bias, a weight for each term and a row of ``factors`` for each."""
+    """A bias and, for each of the sorted ``terms``, a weight and a row of ``factors``."""
 
+    terms: np.ndarray
     bias: float
     weights: np.ndarray
     factors: np.ndarray
 
-    def scores(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The chance of toxicity of each text; text ``i`` has ``terms[bounds[i]:bounds[i + 1]]``."""
-        raw, _ = self._raw(terms, bounds)
+    def scores(self, places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The chance of toxicity of each text; ``places[bounds[i]:bounds[i + 1]]`` are text ``i``'s terms."""
+        raw, _ = self._raw(places, bounds)
         return 1 / (1 + np.exp(-raw))
 
-    def _raw(self, terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        factors = self.factors[terms]
+    def _raw(self, places: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        factors = self.factors[places]
         sums = _sums(factors, bounds)
         pairs = (np.square(sums) - _sums(np.square(factors), bounds)).sum(1) / 2
-        return np.clip(self.bias + _sums(self.weights[terms], bounds) + pairs, -30, 30), sums
+        return np.clip(self.bias + _sums(self.weights[places], bounds) + pairs, -30, 30), sums
 
 
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -50,13 +54,14 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def distinct_terms(block: TextBlock, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct terms and their bounds; only ``known`` ones if given."""
+    """Each text's distinct terms and their bounds; with ``known``, the places of those among it."""
     found = words(block)
     terms = (found.hashes >> np.uint64(64 - TERM_BITS)).astype(np.int64)
     text = np.repeat(np.arange(len(block.bounds) - 1), np.diff(found.bounds))
     if known is not None:
-        some = known[terms]
-        terms, text = terms[some], text[some]
+        places = np.searchsorted(known, terms)
+        some = np.append(known, -1)[places] == terms
+        terms, text = places[some], text[some]
     both = np.unique(text << TERM_BITS | terms)
     bounds = np.searchsorted(both, np.arange(len(block.bounds)) << TERM_BITS)
     return both & ((1 << TERM_BITS) - 1), bounds
@@ -66,13 +71,18 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, *, size: int = 4, rounds: i
         rate: float = 0.1, decay: float = 1e-4) -> TermModel:
     """Fit by stochastic gradient descent with a step size per weight."""
     rng = np.random.default_rng(3)
-    counts = np.bincount(np.concatenate([*terms, np.zeros(0, np.int64)]).astype(np.int64), minlength=1 << TERM_BITS)
-    known = counts >= LEAST_DOCUMENTS
-    terms = [t[known[t]] for t in terms]
     share = np.clip(labels.mean() if len(labels) else 0, 1e-3, 1 - 1e-3)
-    model = TermModel(float(np.log(share / (1 - share))), np.zeros(len(known)),
-                      rng.normal(0, 0.01, (len(known), size)) * known[:, None])
-    seen_w, seen_f = np.full(len(known), 1e-6), np.full((len(known), size), 1e-6)
+    lengths = [len(t) for t in terms]
+    names, place = np.unique(np.concatenate([*terms, np.zeros(0, np.int64)]), return_inverse=True)
+    counts = np.bincount(place, minlength=len(names))
+    toxic = np.bincount(place, np.repeat(labels, lengths), minlength=len(names))
+    leaning = np.abs(toxic - share * counts) / np.sqrt(share * (1 - share) * counts + 1e-9)
+    known = (counts >= LEAST_DOCUMENTS) & (leaning >= LEAST_LEANING)
+    new_place = np.cumsum(known) - 1
+    terms = [new_place[p[known[p]]] for p in np.split(place, np.cumsum(lengths)[:-1])] if lengths else []
+    model = TermModel(names[known], float(np.log(share / (1 - share))), np.zeros(known.sum()),
+                      rng.normal(0, 0.01, (known.sum(), size)))
+    seen_w, seen_f = np.full(len(model.terms), 1e-6), np.full((len(model.terms), size), 1e-6)
     for _ in range(rounds):
         order = rng.permutation(len(labels))
         for at in range(0, len(order), batch):
@@ -119,13 +129,12 @@ def score_toxicity(docs: DataFrame, model: TermModel) -> DataFrame:
     """``docs`` with the column ``score``, from 0 to 1; NULL and empty texts get the base rate."""
     if "score" in docs.columns:
         raise ValueError("docs already has a column score")
-    known = (model.weights != 0) | model.factors.any(1)
-    shared = docs.sparkSession.sparkContext.broadcast((model, known))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = shared.value
+        model = shared.value
         for batch in batches:
-            scores = [model.scores(*distinct_terms(b, known)) for b in text_blocks(batch.column("text"))]
+            scores = [model.scores(*distinct_terms(b, model.terms)) for b in text_blocks(batch.column("text"))]
             yield pa.record_batch([*batch.columns, np.concatenate([*scores, np.zeros(0)])],
                                   [*batch.schema.names, "score"])
 
