@@ -10,7 +10,7 @@ legacy source that wins shared company-years.
 Modules:
 
 - ``jobs``: every job as a function of (spark, data folder).
-- ``sources``: archives, XML, the code mapping (table or workbook), staging
+- ``sources``: archives, XML, the code mapping, staging
   and the legacy extract.
 - ``operators``: extraction, amounts, the metric catalogue, top-1 selection
   and group ranks.

@@ -19,14 +19,14 @@ def parquet_export(panel: DataFrame, path: str) -> None:
     panel_sort(panel).write.mode("overwrite").parquet(path)
 
 
-def csv_export(panel: DataFrame, path: str) -> None:
+def csv_export(panel: DataFrame, path: str, header: bool = False) -> None:
     """Write the panel as CSV in the dialect bulk database loaders expect.
 
-    Double-quote quoting, backslash escape, comma separator, LF line ends and
-    a header row.  Infinite ratios print as 'Infinity' and '-Infinity'.
+    Double-quote quoting, backslash escape, comma separator and LF line ends.
+    Loaders take a header row for data, so there is none unless asked for.  Infinite ratios print as 'Infinity' and '-Infinity'.
     """
     (panel_sort(panel).write.mode("overwrite")
-     .option("header", "true").option("quote", '"').option("escape", "\\")
+     .option("header", header).option("quote", '"').option("escape", "\\")
      .option("sep", ",").option("lineSep", "\n").csv(path))
 
 

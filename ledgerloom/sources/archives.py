@@ -89,10 +89,11 @@ def zip_archives(archives: DataFrame) -> DataFrame:
 def delivery_folder(path: Column | str, n: int, anchor: str = DELIVERY_ANCHOR) -> Column:
     """The ``n``-th folder after ``anchor`` in a path (1 = feed, 2 = year, 3 = month).
 
-    NULL when the path lacks that folder.  Text is kept: '09' stays '09'.
+    NULL when the path lacks that folder; year and month are only given
+    together.  Text is kept: '09' stays '09'.
     """
     path = F.col(path) if isinstance(path, str) else path
-    pattern = anchor + "/" + "/".join(["([^/]+)"] * n) + "/"
+    pattern = anchor + "/" + "/".join(["([^/]+)"] * (1 if n == 1 else 3)) + "/"
     return F.when(path.rlike(pattern), F.regexp_extract(path, pattern, n))
 
 

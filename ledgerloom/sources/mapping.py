@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 MAPPING_COLUMNS = ["key", "col_number", "starting_from"]
 # Slots m1..m4 that every form line can carry.
 MIN_SLOTS = 4
-# Most keys a valid mapping can hold: unique codes of two letters or digits.
-MAX_KEYS = 36 * 36
 
 
 @dataclass(frozen=True)
@@ -92,11 +90,11 @@ def mapping_check(mapping: DataFrame) -> DataFrame:
 
 
 def compile_mapping(mapping: DataFrame) -> CodeMapping:
-    """Validate and bring the mapping to the Spark driver (at most ``MAX_KEYS`` rows)."""
-    checked = mapping_check(mapping)
-    rows = checked.orderBy("key").limit(MAX_KEYS + 1).collect()
-    if len(rows) > MAX_KEYS:
-        raise ValueError("invalid code mapping: too many keys")
+    """Validate the mapping and bring it to the Spark driver.
+
+    It defines a form, with one row per two-character key, and doesn't grow with the filings.
+    """
+    rows = mapping_check(mapping).orderBy("key").collect()
     return CodeMapping(tuple((r["key"], int(r["col_number"]), r["starting_from"]) for r in rows))
 
 
