@@ -58,7 +58,7 @@ def positional_index(docs: DataFrame, items: DataFrame) -> DataFrame:
     Each row of ``docs`` also has a posting of ``END`` at its number of words.
     """
     terms = items.select(F.explode("words").alias("term")).distinct().unionByName(
-        items.sparkSession.createDataFrame([(END,)], "term string"))
+        items.sparkSession.range(1).select(F.lit(END).alias("term")))
     tokens = keyed(docs).select("_doc", "_version", F.posexplode(
         F.array_append(text_words(F.col("text")), F.lit(END))).alias("position", "term"))
     postings = tokens.join(broadcast_if_small(terms, "terms"), "term")
