@@ -4,12 +4,19 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # A column holds an amount when its name is a two-character cell code.
 CODE_NAME = re.compile(r"^[0-9A-Z]{2}$")
 
 
+def amount_list(columns: dict[str, str]) -> Column:
+    """Amount columns as one array of (code, amount), by ascending code; ``columns`` maps names to codes."""
+    return F.array(*[F.struct(F.lit(code).alias("code"), F.col(name).alias("amount"))
+                     for name, code in sorted(columns.items(), key=lambda c: c[1])]).alias("amounts")
+
+
 def quoted(name: str) -> str:
     """A column name as a SQL identifier (codes like 1A or AS need quoting)."""
     return "`" + name.replace("`", "``") + "`"

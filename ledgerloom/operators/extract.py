@@ -103,10 +103,6 @@ def with_lines(filings: DataFrame, mapping: CodeMapping) -> DataFrame:
                            "_mapped_slots": F.col("_mapped.slots")})
 
 
-def drop_lines(df: DataFrame) -> DataFrame:
-    return df.drop("_lines", "_mapped", "_mapped_codes", "_mapped_slots", "_cells")
-
-
 def has_duplicate_code() -> Column:
     """A line code that some cell is read from occurs twice in the filing."""
     codes = F.col("_mapped_codes")
@@ -169,11 +165,11 @@ def with_cells(df: DataFrame, mapping: CodeMapping) -> DataFrame:
 def filing_cells(filings: DataFrame, mapping: CodeMapping) -> DataFrame:
     """One row per usable filing and mapping key with the cell's value.
 
-    Usable: no mapped line code occurs twice and no slot fails to read as a
-    number.
+    Usable: there is a line, no mapped line code occurs twice and no slot fails
+    to read as a number.
     """
     prepared = with_lines(filings, mapping)
-    usable = prepared.filter(~has_duplicate_code() & ~has_bad_amount(mapping.n_slots))
+    usable = prepared.filter((F.size("_lines") > 0) & ~has_duplicate_code() & ~has_bad_amount(mapping.n_slots))
     usable = usable.withColumn("_cells", F.map_from_arrays(F.col("_mapped_codes"),
                                                           F.col("_mapped_slots")))
     pairs = ", ".join("named_struct('key', '" + key.replace("'", "''") + f"', 'value', {sql})"
@@ -191,13 +187,9 @@ def net_result_filter(filings: DataFrame, column: str = "DI") -> DataFrame:
 
 
 def mapping_join(lines: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Long form: each line joined to the mapping keys read from it, with the slot value.
-
-    The mapping side is a validated mapping of at most a few hundred rows,
-    so it is broadcast.
-    """
+    """Long form: each line joined to the mapping keys read from it, with the slot value."""
     slots = [c for c in lines.columns if c.startswith("m") and c[1:].isdigit()]
-    joined = lines.join(F.broadcast(mapping.select("key", "col_number", "starting_from")),
+    joined = lines.join(mapping.select("key", "col_number", "starting_from"),
                         F.col("code") == F.col("starting_from"))
     return joined.select(*FILING_KEY, "key",
                          F.try_element_at(F.array(*[F.col(s) for s in slots]),

@@ -74,11 +74,6 @@ def best_filing_per_close(df: DataFrame, count_candidates: bool = False) -> Data
     return first_per_key(df, ["SIREN", "date_cloture_exercice"], filing_order(), extra)
 
 
-def best_per_year(df: DataFrame, tie_breakers: list[Column]) -> DataFrame:
-    """One row per (SIREN, year): highest C_IS_Sales, then ``tie_breakers`` ascending."""
-    return first_per_key(df, ["SIREN", "year"], [-F.col("C_IS_Sales"), *tie_breakers])
-
-
 def redelivery_dedup(staged: DataFrame, drop: list[str] | None = None) -> DataFrame:
     """Drop the delivery and lineage columns, then identical rows.
 

@@ -16,7 +16,8 @@ or whose net result is 0, are dropped without being rejected.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ from ledgerloom.sources.archives import (
 from ledgerloom.operators.amounts import quoted
 from ledgerloom.sources.mapping import CodeMapping
 from ledgerloom.sources.staging import IDENTITY_TAGS
-from ledgerloom.sources.xml import FILING_COLUMNS, parse_items
+from ledgerloom.sources.xml import DEFAULT_SLOTS, FILING_COLUMNS, parse_items
 from ledgerloom.workspace import fresh_dir
 
 # The net-result cell: a filing whose net result is exactly 0 is dropped.
@@ -61,7 +62,7 @@ class Delivery:
     outer: DataFrame
     items: DataFrame
     documents: DataFrame
-    mapping: CodeMapping
+    mapping: CodeMapping | None
     anchor: str = DELIVERY_ANCHOR
 
     @property
@@ -69,12 +70,13 @@ class Delivery:
         return self.items.filter(F.col("level") == MEMBER)
 
 
-def open_delivery(archives: DataFrame, mapping: CodeMapping,
+def open_delivery(archives: DataFrame, mapping: CodeMapping | None = None,
                   anchor: str = DELIVERY_ANCHOR, spread: bool = True) -> Delivery:
+    """Open archives; only checks and mapped cells need a ``mapping``."""
     archives = zip_archives(archives)
     outer = outer_entries(archives)
     items = archive_items(outer, spread)
-    documents = parse_items(items, mapping.n_slots)
+    documents = parse_items(items, mapping.n_slots if mapping else DEFAULT_SLOTS)
     return Delivery(archives, outer, items, documents, mapping, anchor)
 
 
@@ -168,12 +170,15 @@ def ingest_filings(d: Delivery) -> DataFrame:
     return wide
 
 
-def company_trace(filings: DataFrame, sirens: list[str]) -> DataFrame:
+def company_trace(d: Delivery, sirens: list[str]) -> DataFrame:
     """Filings whose member path contains one of the given company ids.
 
     The ids are a short list given by the caller, compiled into the
-    expression; one row per filing and matching id.
+    expression; one row per filing and matching id.  Only members that match
+    are parsed.
     """
+    matches = reduce(lambda a, b: a | b, [F.col("member").contains(s) for s in sirens], F.lit(False))
+    filings = parsed_filings(replace(d, documents=parse_items(d.items.filter(matches))))
     wanted = F.array(*[F.lit(s) for s in sirens])
     matched = F.filter(wanted, lambda s: F.col("member").contains(s))
     return filings.select(*FILING_KEY, F.explode(matched).alias("matched"),

@@ -55,6 +55,7 @@ ITEM_SCHEMA = T.StructType([
     T.StructField("length", T.LongType()),
     T.StructField("is_filing", T.BooleanType()),
     T.StructField("content", T.BinaryType()),
+    T.StructField("well_formed", T.BooleanType()),
     T.StructField("error", T.StringType()),
     T.StructField("n_inner_zips", T.LongType()),
     T.StructField("n_top_other", T.LongType()),
@@ -97,7 +98,7 @@ def delivery_folder(path: Column | str, n: int, anchor: str = DELIVERY_ANCHOR) -
     return F.when(path.rlike(pattern), F.regexp_extract(path, pattern, n))
 
 
-def _outer_reader():
+def _outer_reader(headers_only: bool):
     def read(batches):
         import zipfile
 
@@ -145,7 +146,7 @@ def _outer_reader():
                     continue
                 n_zips = sum(1 for info in infos if ".zip" in info.filename)
                 add(*head, None, n_zips, len(infos) - n_zips)
-                for info in infos:
+                for info in [] if headers_only else infos:
                     is_zip = ".zip" in info.filename
                     content, error = None, None
                     if is_zip:
@@ -163,82 +164,96 @@ def _outer_reader():
     return read
 
 
-def _inner_reader():
+def _inner_reader(with_contents: bool):
     def read(batches):
         import zipfile
+        from xml.parsers import expat
 
         import pyarrow as pa
 
-        names = ("archive_path", "level", "inner_zip", "member", "length", "is_filing",
-                 "content", "error", "n_inner_zips", "n_top_other")
         schema = pa.schema([("archive_path", pa.string()), ("level", pa.string()),
                             ("inner_zip", pa.string()), ("member", pa.string()),
                             ("length", pa.int64()), ("is_filing", pa.bool_()),
-                            ("content", pa.binary()), ("error", pa.string()),
-                            ("n_inner_zips", pa.int64()), ("n_top_other", pa.int64())])
-        out = {f: [] for f in names}
-        size = 0
-
-        def flush():
-            nonlocal out, size
-            batch = pa.RecordBatch.from_pydict(out, schema=schema)
-            out = {k: [] for k in out}
-            size = 0
-            return batch
-
-        for batch in batches:
-            cols = {n: batch.column(n).to_pylist() for n in
-                    ("archive_path", "entry", "error", "n_inner_zips", "n_top_other")}
+                            ("content", pa.binary()), ("well_formed", pa.bool_()),
+                            ("error", pa.string()), ("n_inner_zips", pa.int64()),
+                            ("n_top_other", pa.int64())])
+
+        def well_formed(document):
+            try:
+                expat.ParserCreate().Parse(document or b"", True)
+            except (expat.ExpatError, LookupError, ValueError):
+                return False
+            return True
+
+        def entry_bytes(archive, info):
+            try:
+                return archive.read(info)
+            except Exception:  # damaged data can fail in any decompressor
+                return None
+
+        def entries(path, inner, content):
+            row = {"archive_path": path, "level": "member", "inner_zip": inner}
+            try:
+                archive = zipfile.ZipFile(pa.BufferReader(content.as_buffer()))
+            except Exception:
+                yield row | {"member": inner, "error": "bad_inner_zip"}
+                return
+            for info in archive.infolist():
+                is_filing = ".xml" in info.filename
+                data = entry_bytes(archive, info) if with_contents else None
+                yield row | {"member": f"{inner}/{info.filename}", "length": info.file_size,
+                             "is_filing": is_filing, "content": data,
+                             "well_formed": well_formed(data) if is_filing and with_contents else None}
+
+        def rows(batch):
             contents = batch.column("content")
-            for i, path in enumerate(cols["archive_path"]):
-                inner = cols["entry"][i]
+            for i, head in enumerate(batch.drop_columns(["content"]).to_pylist()):
+                path, inner, error = head["archive_path"], head["entry"], head["error"]
                 if inner is None:
-                    rows = [(path, "archive", None, None, None, None, None, cols["error"][i],
-                             cols["n_inner_zips"][i], cols["n_top_other"][i])]
-                elif cols["error"][i] is not None:
-                    rows = [(path, "member", inner, inner, None, None, None, cols["error"][i],
-                             None, None)]
+                    yield {"archive_path": path, "level": "archive", "error": error,
+                           "n_inner_zips": head["n_inner_zips"], "n_top_other": head["n_top_other"]}
+                elif error is not None:
+                    yield {"archive_path": path, "level": "member", "inner_zip": inner,
+                           "member": inner, "error": error}
                 else:
-                    try:
-                        z = zipfile.ZipFile(pa.BufferReader(contents[i].as_buffer()))
-                        rows = []
-                        for info in z.infolist():
-                            rows.append((path, "member", inner, f"{inner}/{info.filename}",
-                                         info.file_size, ".xml" in info.filename, z.read(info),
-                                         None, None, None))
-                    except Exception:
-                        rows = [(path, "member", inner, inner, None, None, None,
-                                 "bad_inner_zip", None, None)]
-                for row in rows:
-                    for name, value in zip(names, row):
-                        out[name].append(value)
-                    size += len(row[6] or b"")
-                if len(out["member"]) >= BATCH_ROWS or size >= BATCH_BYTES:
-                    yield flush()
-        if out["archive_path"]:
-            yield flush()
+                    yield from entries(path, inner, contents[i])
+
+        out, size = [], 0
+        for batch in batches:
+            for row in rows(batch):
+                out.append(row)
+                size += len(row.get("content") or b"")
+                if len(out) >= BATCH_ROWS or size >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(out, schema=schema)
+                    out, size = [], 0
+        if out:
+            yield pa.RecordBatch.from_pylist(out, schema=schema)
 
     return read
 
 
-def outer_entries(archives: DataFrame) -> DataFrame:
+def outer_entries(archives: DataFrame, headers_only: bool = False) -> DataFrame:
     """One header row per archive (``entry`` NULL) and one row per outer entry.
 
     The header carries the archive's time and length, ``error`` =
     'bad_archive' when the content is not a readable zip, and the counts of
     outer entries that are inner zips and that are something else.
-    ``content`` holds the bytes of entries whose name contains '.zip'.
+    ``content`` holds the bytes of entries whose name contains '.zip'.  With
+    ``headers_only`` nothing is decompressed and there are no entry rows.
     """
     return (archives.select("path", "modification_time", "length", "content")
-            .mapInArrow(_outer_reader(), OUTER_SCHEMA))
+            .mapInArrow(_outer_reader(headers_only), OUTER_SCHEMA))
 
 
-def archive_items(outer: DataFrame, spread: bool = True) -> DataFrame:
+def archive_items(outer: DataFrame, spread: bool = True, contents: bool = True) -> DataFrame:
     """Archive headers and second-level members in one frame, ``level`` telling them apart.
 
     Headers (level 'archive') pass through unchanged.  Every readable inner
     zip gives one row per entry, with ``member`` = '<inner zip>/<entry>';
-    an unreadable one gives a single row with ``error`` 'bad_inner_zip'.
+    an unreadable one gives a single row with ``error`` 'bad_inner_zip'.  An
+    entry that is damaged itself has NULL ``content``; its siblings are intact.
+    ``well_formed`` tells whether the whole of a filing document is well-formed
+    XML.  Without ``contents`` entries are listed but not read.
     With ``spread``, headers and inner zips are hash-partitioned by
     (archive, inner zip) before inner zips are opened, so a large archive is
     unpacked by many tasks; everything downstream reads this one frame.
@@ -247,7 +262,7 @@ def archive_items(outer: DataFrame, spread: bool = True) -> DataFrame:
         "archive_path", "entry", "content", "error", "n_inner_zips", "n_top_other")
     if spread:
         wanted = wanted.repartition("archive_path", "entry")
-    return wanted.mapInArrow(_inner_reader(), ITEM_SCHEMA)
+    return wanted.mapInArrow(_inner_reader(contents), ITEM_SCHEMA)
 
 
 def archive_members(items: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def legacy_csv_scan(spark: SparkSession, path: str, siren_col: str = "SIREN",
     ``annee_exercice``, and amount headers (``<CODE> <label>``) are cast to
     double.
     """
-    raw = spark.read.csv(path, header=True, escape='"', inferSchema=False)
+    raw = spark.read.csv(path, header=True, escape='"', inferSchema=False, multiLine=True)
     amounts = [c for c in raw.columns if CSV_HEADER.match(c) or LEGACY_HEADER.match(c)]
     typed = raw.withColumns({c: F.col(c).try_cast("double") for c in amounts})
     return typed.withColumnsRenamed({siren_col: "siren", year_col: "annee_exercice"})

@@ -77,12 +77,13 @@ def parse_items(items: DataFrame, n_slots: int = DEFAULT_SLOTS) -> DataFrame:
     """
     is_doc = ((F.col("level") == "member") & F.col("error").isNull()
               & F.coalesce(F.col("is_filing"), F.lit(False)))
-    doc = F.when(is_doc, F.from_xml(F.col("content").cast("string"),
+    # from_xml stops at the end of the first root element, so what follows is judged before.
+    doc = F.when(is_doc & F.col("well_formed"), F.from_xml(F.col("content").cast("string"),
                                     document_schema(n_slots), XML_OPTIONS))
-    keep = [c for c in items.columns if c != "content"]
-    parsed = items.select(*keep, doc.alias("_doc")).select(
+    keep = [c for c in items.columns if c not in ("content", "well_formed")]
+    parsed = items.select(*keep, "well_formed", doc.alias("_doc")).select(
         *keep,
-        F.when(is_doc, F.col("_doc._corrupt_record").isNull()).alias("well_formed"),
+        F.when(is_doc, F.col("well_formed") & F.col("_doc._corrupt_record").isNull()).alias("well_formed"),
         F.col("_doc.bilan").alias("_bilans"))
     shaped = F.transform(F.col("_bilans"), lambda b: _filing_struct(b, n_slots))
     exploded = parsed.select(

@@ -167,6 +167,30 @@ def test_parse_keeps_single_children_and_blank_tags(delivery):
     assert rows[0].identite["code_motif"] is None
 
 
+def damaged_zip():
+    """A zip made up for the test whose second entry's data is broken."""
+    data = zip_of([("a.xml", GOOD), ("b.xml", b"<bilans>unreadable</bilans>"), ("c.xml", GOOD)])
+    return data.replace(b"unreadable", b"UNREADABLE", 1)
+
+
+def test_only_damaged_and_malformed_documents_are_rejected(spark):
+    outer = zip_of([("mixed.zip", damaged_zip()), inner("junk.zip", "junk.xml", GOOD + b"trailing"),
+                    inner("two.zip", "two.xml", GOOD + b"<bilans/>"), inner("none.zip", "none.xml", b"")])
+    rows = [(f"{ROOT}/2024/09/made_up.zip", datetime.datetime(2024, 9, 13), len(outer), outer)]
+    archives = spark.createDataFrame(rows, "path string, modification_time timestamp, length long, content binary")
+    opened = open_delivery(archives, compile_mapping(
+        spark.createDataFrame(MAPPING, "key string, col_number int, starting_from string")))
+    rejected = {(r.member, r.reason) for r in ingest.rejected_filings(opened).collect()}
+    assert rejected == {(m, "bad_xml") for m in ("mixed.zip/b.xml", "junk.zip/junk.xml", "two.zip/two.xml",
+                                                 "none.zip/none.xml")}
+    assert {r.member for r in ingest.ingest_filings(opened).collect()} == {"mixed.zip/a.xml", "mixed.zip/c.xml"}
+
+
+def test_cells_need_a_line(spark, delivery):
+    no_line = ingest.parsed_filings(delivery).withColumn("pages", F.filter("pages", lambda p: F.lit(False)))
+    assert extract.filing_cells(no_line, delivery.mapping).count() == 0
+
+
 def test_page_filter(delivery):
     kept = by_member(extract.accounts_page_filter(ingest.parsed_filings(delivery)), "pages", "kept")
     assert kept[("main.zip", "f15.zip/f15.xml")] == (["01", "04"], False)
@@ -195,9 +219,9 @@ def test_both_cell_forms_agree(delivery):
 
 
 def test_company_trace(delivery):
-    got = ingest.company_trace(ingest.parsed_filings(delivery), ["000000011", "000000012"]).collect()
+    got = ingest.company_trace(delivery, ["000000011", "000000012"]).collect()
     assert sorted(r.matched for r in got) == []
-    traced = ingest.company_trace(ingest.parsed_filings(delivery), ["f01"]).collect()
+    traced = ingest.company_trace(delivery, ["f01"]).collect()
     assert {r.archive_path.rsplit("/", 1)[1] for r in traced} == {"main.zip", "redelivery.zip"}
 
 
