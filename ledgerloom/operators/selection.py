@@ -1,8 +1,8 @@
 """Choosing one row per key: filing priority, sales and source precedence.
 
 Top-1 per key is written as a grouped ``min_by`` over a struct of the row,
-ordered by a struct of sort keys.  Unlike a window it needs no sort of the
-whole group and aggregates partially before the shuffle, so a key that
+ordered by a struct of sort keys.  Spark sorts by key on both
+sides of the shuffle, but unlike a window it aggregates partially before it, so a key that
 holds a large share of the rows (the placeholder company id, say) is
 reduced on the map side instead of landing whole in one task.
 """
