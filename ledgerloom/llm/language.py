@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerloom.llm.storage import wider
+from ledgerloom.llm.storage import broadcast_if_small, wider
 from ledgerloom.llm.text_blocks import TextBlock, text_blocks
 
 #: Languages of a family; any other language is a family of its own.
@@ -113,9 +113,15 @@ def fit_languages(docs: DataFrame, *, families: dict[str, list[str]] | None = No
     """Fit on the ``text`` and ``lang`` of at most ``language_rows`` documents a language.
 
     ``max_rows`` bounds the sample as a whole; documents are taken by the hash of their text.
+    Only about twice as many hashes as a language needs are ever ranked, however many texts it has.
     """
     usable = docs.where("lang is not null and text is not null").where(F.col("text").rlike(r"\p{L}"))
-    keys = usable.select("lang", F.xxhash64("text").alias("key")).distinct()
+    keys = usable.select("lang", F.xxhash64("text").alias("key"))
+    texts = keys.groupBy("lang").agg(F.approx_count_distinct("key").alias("texts"))
+    # Hashes are spread evenly, so the lowest share of their range holds that share of the texts.
+    share = (F.col("key") / 2.0 ** 64 + 0.5) * F.col("texts")
+    keys = keys.join(broadcast_if_small(texts, "languages"), "lang").where(
+        share <= 2 * language_rows + 100).select("lang", "key").distinct()
     ranked = keys.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("key")))
     chosen = ranked.where(F.col("place") <= language_rows).orderBy("place", "lang").limit(max_rows)
     sample = usable.select("text", "lang", F.xxhash64("text").alias("key")).join(
