@@ -16,15 +16,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest neighbour, first the larger and then the smaller ones, until only
     stars are left; the rounds grow with the logarithm of the longest path.
     Each is written to the shared folder, so a lost executor costs one round.
+    So are the smallest neighbours: Spark splits a skewed key only in a join of
+    two tables, and the middle of a large star is such a key.
     """
     larger, smaller = F.greatest("u", "v"), F.least("u", "v")
     edges = stored(edges.where("u != v").select(larger.alias("u"), smaller.alias("v")).distinct(), "edges")
     before = _summary(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("least"))
-        up = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
-        least = up.groupBy("u").agg(F.min("v").alias("least"))
+        least = stored(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("least")), "least")
+        up = stored(both.join(least, "u").where("v > u").select(
+            F.col("v").alias("u"), F.col("least").alias("v")).distinct(), "larger")
+        least = stored(up.groupBy("u").agg(F.min("v").alias("least")), "least")
         down = up.join(least, "u").select(F.explode(F.array(
             F.struct("u", F.col("least").alias("v")), F.struct(F.col("v").alias("u"), F.col("least").alias("v")),
         )).alias("e")).select("e.*").where("u != v").distinct()
