@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.samples import labelled_sample
-from ledgerloom.llm.storage import stored, wider
+from ledgerloom.llm.storage import broadcast_if_small, stored, wider
 from ledgerloom.llm.text_blocks import TextBlock, text_blocks, words
 
 FEATURES = ["capitals", "symbols", "repeats", "distinct", "word_length", "length"]
@@ -34,7 +34,7 @@ def text_shape(block: TextBlock) -> np.ndarray:
     the logarithm of the number of words.
     """
     data, bounds = block.data, block.bounds
-    total = lambda mask: np.diff(np.concatenate([[0], np.cumsum(mask)])[bounds])
+    total = lambda mask: np.diff(np.concatenate([[0], np.cumsum(mask)])[bounds])
     upper, lower = (data >= 65) & (data <= 90), (data >= 97) & (data <= 122)
     digit, space = (data >= 48) & (data <= 57), data <= 32
     plain = upper | lower | digit | space | (data >= 128) | np.isin(data, np.frombuffer(b".,;:'\"()-?", np.uint8))
@@ -46,7 +46,7 @@ def text_shape(block: TextBlock) -> np.ndarray:
     order = np.lexsort((found.hashes, text))
     first = np.ones(len(text))
     first[1:] = (np.diff(found.hashes[order]) != 0) | (np.diff(text[order]) != 0)
-    by_text = lambda values: np.bincount(text, values, minlength=len(n))
+    by_text = lambda values: np.bincount(text, values, minlength=len(n))
     some, size = np.maximum(n, 1), np.maximum(np.diff(bounds), 1)
     return np.stack([total(upper) / np.maximum(total(upper | lower), 1), total(~plain) / size, by_text(again) / some,
                      np.bincount(text[order], first, minlength=len(n)) / some,
@@ -144,7 +144,7 @@ def judge_quality(docs: DataFrame, model: ShapeModel, *, site: str = "source", s
             F.count("text_quality").alias("n"), F.sum("text_quality").alias("good"),
             F.sum(F.pow("text_quality", F.lit(2))).alias("squares"))
 
-    keyed = lambda rows: rows.withColumns({"_site": F.col(site).cast("string"), "_section": F.col(section).cast("string")})
+    keyed = lambda rows: rows.withColumns({"_site": F.col(site).cast("string"), "_section": F.col(section).cast("string")})
     judged = docs.mapInArrow(judge, wider(docs, "text_quality double"))
     narrow = keyed(docs).select("text", "_site", "_section")
     sections = stored(record_of(narrow.mapInArrow(judge, wider(narrow, "text_quality double"))), "site_records")
@@ -155,7 +155,8 @@ def judge_quality(docs: DataFrame, model: ShapeModel, *, site: str = "source", s
     same_site = sections["_site"].eqNullSafe(sites["_site"])
     records = _record(sections.join(sites, same_site).drop(sites["_site"]), ["_site", "_section", "corpus"],
                       "site_quality", F.col("site"))
-    records = records.select(F.col("_site").alias("_s"), F.col("_section").alias("_p"), "corpus", "site_quality")
+    records = broadcast_if_small(
+        records.select(F.col("_site").alias("_s"), F.col("_section").alias("_p"), "corpus", "site_quality"), "records")
     match = F.col("_site").eqNullSafe(F.col("_s")) & F.col("_section").eqNullSafe(F.col("_p"))
     odds = _log_odds(F.col("text_quality")) + _log_odds(F.col("site_quality")) - _log_odds(F.col("corpus"))
     score = 1 / (1 + F.exp(-odds))

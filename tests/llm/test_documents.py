@@ -19,7 +19,7 @@ SCHEMA = "doc_id long, text string, part string"
 def made_up(seed, n=40):
     """Invented texts with copies, near copies, shared passages and odd rows."""
     rng = random.Random(seed)
-    word = lambda: "".join(rng.choice("aeioubdklmé") for _ in range(rng.randint(2, 6)))
+    word = lambda: "".join(rng.choice("aeioubdklmé") for _ in range(rng.randint(2, 6)))
     passage = " ".join(word() for _ in range(30))
     texts = [" ".join(word() for _ in range(rng.randint(1, 120))) for _ in range(n)]
     texts += [texts[0], texts[0], texts[1] + " " + passage, passage + " " + texts[2], passage]
@@ -74,7 +74,7 @@ def test_contamination_matches_brute_force(spark, corpus):
     rows, passage, docs = corpus
     items = [(1, passage), (2, "Word word"), (3, None), (4, "..."), (None, passage), (5, "nowhere to be found"), (1, passage)]
     table = spark.createDataFrame(items, "item_id long, text string")
-    words_of = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
+    words_of = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
     want = []
     for doc, text, _ in rows:
         words, hit, names = words_of(text), set(), set()
@@ -87,7 +87,7 @@ def test_contamination_matches_brute_force(spark, corpus):
                     hit |= set(range(i, i + span))
                     names.add(str(item))
         want.append((doc, len(words), len(hit), sorted(names), bool(hit) and 20 * len(hit) >= len(words)))
-    order = lambda r: (r[0] is None, r[0] or 0)
+    order = lambda r: (r[0] is None, r[0] or 0)
     assert sorted(map(tuple, find_contamination(docs, table).collect()), key=order) == sorted(want, key=order)
 
 
