@@ -16,6 +16,12 @@ it many times over, so only some suffixes take part:
    smallest document of each run of equal ones, and compares the windows of
    the rest.
 
+Both shuffles are combined beforehand.  What a block of texts can settle by
+itself, it does: a landmark that two of its documents have is shared, and of
+equal surroundings all but the smallest document's repeat.  A passage that
+many documents hold thus reaches its partition a few times a block, not once
+a document.
+
 Texts that are whole copies of an earlier one are found by their digest
 beforehand and take no part in this, so large groups of copies cost nothing more.
 """
@@ -26,6 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,12 +49,15 @@ CONTEXT = BEFORE + SPAN
 PARTITION_BYTES = 8 << 20
 #: Bytes of a landmark's hash that are shuffled.  A collision only sends a suffix in vain.
 HASH_BYTES = 6
+#: Landmarks of a text, and surroundings in a range, that are unfolded at once.
+SLICE = 20_000
+#: A surrounding as it is sorted: the suffix, what precedes it, and the farthest and nearest window.
+_KEY = CONTEXT + 4
 _CODEC = pa.Codec("zstd", compression_level=6)
 
 _LANDMARKS = "part int, size int, grams binary, docs binary, versions binary, starts binary"
 _SHARED = "_doc long, _version int, _start int"
-_SUFFIXES = ("part int, size int, docs binary, versions binary, starts binary, firsts binary, lasts binary, "
-             "contexts binary")
+_SUFFIXES = "part int, size int, docs binary, versions binary, starts binary, ends binary, contexts binary"
 _RUNS = "_doc long, _version int, _first int, _last int"
 
 
@@ -139,19 +149,27 @@ def _names(schema: str) -> list[str]:
 
 
 def _find_landmarks(parts: int):
-    """Map each text to its landmarks, packed by partitions of their hashes."""
+    """Map each text to its landmarks, packed by partitions of their hashes.
+
+    A gram that a text repeats is named once; its other places are found again in the text.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, texts = [], 0, 0
         for batch in batches:
             docs, versions = (batch.column(i).to_numpy() for i in (0, 1))
             for first, data, bounds in text_blocks(batch.column(2)):
                 hashes = gram_hashes(data)
                 starts = landmarks(hashes, window_minima(hashes, bounds))
                 text = np.searchsorted(bounds, starts, "right") - 1
+                grams = hashes[starts]
+                new = np.ones(len(starts), bool)
+                new[1:] = (grams[1:] != grams[:-1]) | (text[1:] != text[:-1])
+                starts, text, grams = starts[new], text[new], grams[new]
                 rows = first + text
-                held.append((hashes[starts], docs[rows], versions[rows], (starts - bounds[text]).astype("<i4")))
+                held.append((grams, texts + text, docs[rows], versions[rows], (starts - bounds[text]).astype("<i4")))
                 size += len(rows)
+                texts += len(bounds)
             if size > 400_000:
                 yield pack(held)
                 held, size = [], 0
@@ -159,16 +177,37 @@ def _find_landmarks(parts: int):
             yield pack(held)
 
     def pack(held: list) -> pa.RecordBatch:
-        grams, docs, versions, starts = (np.concatenate(x) for x in zip(*held))
-        part = (mix(grams) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        grams, texts, docs, versions, starts = (np.concatenate(x) for x in zip(*held))
+        order = np.argsort(grams, kind="stable")
+        repeated = np.zeros(len(order), bool)
+        repeated[1:] = (np.diff(grams[order]) == 0) & (np.diff(texts[order]) == 0)
+        order = order[~repeated]
+        grams, docs, versions, starts = (x[order] for x in (grams, docs, versions, starts))
+        part = (mix(settled(grams, docs)) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         short = grams.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
         return _packed(part, [short, docs, versions, starts], _names(_LANDMARKS))
 
+    def settled(grams: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """What to partition by; landmarks known as shared get hash 0 and are spread by document.
+
+        The smallest and the largest document of a gram keep it, to tell other blocks.
+        """
+        heads = np.flatnonzero(np.diff(grams, prepend=~grams[:1]) != 0)
+        run = np.repeat(np.arange(len(heads)), np.diff(heads, append=len(grams)))
+        least, most = (f.reduceat(docs, heads)[run] for f in (np.minimum, np.maximum))
+        known = least < most
+        for end in (least, most):
+            at = np.flatnonzero(docs == end)
+            known[at[np.diff(run[at], prepend=-1) != 0]] = False
+        keys = np.where(known, docs.view(np.uint64), grams)
+        grams[known] = 0
+        return keys
+
     return run
 
 
 def _find_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Landmarks that occur in several documents."""
+    """Landmarks that occur in several documents; those of hash 0 are known to."""
     short, docs, versions, starts = _unpacked(batches, ["u1", "<i8", "<i4", "<i4"], [HASH_BYTES, 8, 4, 4])
     if not len(docs):
         return
@@ -177,57 +216,102 @@ def _find_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     new = np.flatnonzero(np.diff(grams[order], prepend=~grams[order[:1]]) != 0)
     sizes = np.diff(new, append=len(order))
     least, most = (np.repeat(f.reduceat(docs[order], new), sizes) for f in (np.minimum, np.maximum))
-    kept = np.sort(order[least < most])
+    kept = np.sort(order[(least < most) | (grams[order] == 0)])
     yield pa.record_batch([docs[kept], versions[kept], starts[kept]], _names(_SHARED))
 
 
 def _find_suffixes(splitters: np.ndarray):
-    """The surroundings of shared landmarks, packed by range of their leading bytes."""
+    """The surroundings of shared landmarks, packed by range of their leading bytes.
+
+    Equal surroundings at most ``SPAN`` bytes apart are one entry from the first
+    place to the last, since spans that start there leave no gap.  Rows without
+    ``contexts`` hold windows that are already known to repeat.
+    """
 
-    def of_text(text: bytes, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    def of_text(text: bytes, shared: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         data = np.frombuffer(text, np.uint8)
         hashes = gram_hashes(data)
         minima = window_minima(hashes, np.array([0, len(data)]))
-        windows = starts[:, None] + np.arange(-BEFORE, 1)
-        valid = (windows >= 0) & (windows < len(minima))
-        valid &= minima[np.where(valid, windows, 0)] == hashes[starts][:, None]
-        first, last = BEFORE - valid.argmax(1), valid[:, ::-1].argmax(1)
+        every = landmarks(hashes, minima)
+        every = every[np.isin(hashes[every], hashes[shared])]
         padded = np.concatenate([np.zeros(BEFORE, np.uint8), data, np.zeros(SPAN, np.uint8)])
-        around = padded[starts[:, None] + np.arange(CONTEXT)]
         place = np.arange(-BEFORE, SPAN)
-        around[(place < -first[:, None]) | (place >= SPAN - last[:, None])] = 0
-        return starts - first, starts - last, around
-
-    def pack(held: list) -> pa.RecordBatch:
-        docs, versions, starts, firsts, lasts, around = (np.concatenate(x) for x in zip(*held))
-        lead = leading(around[:, BEFORE:])
+        for at in range(0, len(every), SLICE):
+            starts = every[at:at + SLICE]
+            windows = starts[:, None] + np.arange(-BEFORE, 1)
+            valid = (windows >= 0) & (windows < len(minima))
+            valid &= minima[np.where(valid, windows, 0)] == hashes[starts][:, None]
+            ahead, behind = BEFORE - valid.argmax(1), valid[:, ::-1].argmax(1)
+            around = padded[starts[:, None] + np.arange(CONTEXT)]
+            around[(place < -ahead[:, None]) | (place >= SPAN - behind[:, None])] = 0
+            keys = np.zeros((len(starts), _KEY), np.uint8)
+            keys[:, :SPAN], keys[:, SPAN:CONTEXT] = around[:, BEFORE:], around[:, :BEFORE]
+            keys[:, CONTEXT], keys[:, CONTEXT + 1] = ahead, behind
+            yield starts, keys
+
+    def pack(held: list) -> Iterator[pa.RecordBatch]:
+        texts, docs, versions, starts, keys = (np.concatenate(x) for x in zip(*held))
+        wide = keys.view("<u8")
+        weights = mix(np.arange(1, wide.shape[1] + 1, dtype=np.uint64)) | np.uint64(1)
+        order = np.argsort(mix((mix(wide) * weights).sum(1, dtype=np.uint64)), kind="stable")
+        texts, docs, versions, starts, keys, wide = (x[order] for x in (texts, docs, versions, starts, keys, wide))
+        new = np.ones(len(order), bool)
+        new[1:] = np.any(wide[1:] != wide[:-1], axis=1)
+        heads = np.flatnonzero(new)
+        least = np.repeat(np.minimum.reduceat(docs, heads), np.diff(heads, append=len(new)))
+        new[1:] |= (np.diff(texts) != 0) | (np.diff(starts) > SPAN)
+        first = np.flatnonzero(new)
+        ends = starts[np.append(first[1:], len(new)) - 1]
+        texts, docs, versions, starts, keys, least = (x[first] for x in (texts, docs, versions, starts, keys, least))
+        later = docs > least
+        if later.any():
+            ahead, behind = keys[later, CONTEXT].astype(np.int32), keys[later, CONTEXT + 1].astype(np.int32)
+            rows, begins, finishes = joined_runs(texts[later], starts[later] - ahead, ends[later] - behind)
+            some = np.flatnonzero(later)[rows]
+            part = np.full(len(some), int(mix(docs[some[:1]].view(np.uint64))[0] % np.uint64(len(splitters) + 1)))
+            known = _packed(part, [docs[some], versions[some], begins, finishes], _names(_SUFFIXES)[:-1])
+            yield pa.record_batch([*known.columns, pa.nulls(len(known), pa.binary())], _names(_SUFFIXES))
+        rest = np.flatnonzero(~later)
+        lead = leading(keys[rest])
         order = np.argsort(lead, kind="stable")  # neighbours look alike, which packs well
-        columns = [c[order] for c in (docs, versions, starts, firsts, lasts, around)]
-        return _packed(np.searchsorted(splitters, lead[order], "right"), columns, _names(_SUFFIXES))
+        rest = rest[order]
+        yield _packed(np.searchsorted(splitters, lead[order], "right"),
+                      [c[rest] for c in (docs, versions, starts, ends, keys)], _names(_SUFFIXES))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, texts = [], 0, 0
         for batch in batches:
             found = batch.column("_starts")
             rows = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
             for row in rows.tolist():
-                starts = np.unique(found[row].values.to_numpy())
-                text = batch.column("_bytes")[row].as_py()
-                first, last, around = of_text(text, starts.astype(np.int64))
-                n = len(starts)
-                held.append((np.full(n, batch.column("_doc")[row].as_py(), "<i8"),
-                             np.full(n, batch.column("_version")[row].as_py(), "<i4"),
-                             *(x.astype("<i4") for x in (starts, first, last)), around))
-                size += n
-                if size > 100_000:
-                    yield pack(held)
-                    held, size = [], 0
+                texts += 1
+                doc, version = (batch.column(c)[row].as_py() for c in ("_doc", "_version"))
+                for starts, keys in of_text(batch.column("_bytes")[row].as_py(), found[row].values.to_numpy()):
+                    n = len(starts)
+                    held.append((np.full(n, texts), np.full(n, doc, "<i8"), np.full(n, version, "<i4"),
+                                 starts.astype("<i4"), keys))
+                    size += n
+                    if size > 100_000:
+                        yield from pack(held)
+                        held, size = [], 0
         if size:
-            yield pack(held)
+            yield from pack(held)
 
     return run
 
 
+def joined_runs(texts: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of starts in ``texts``, those whose spans touch joined: a row of each, its first and its last start."""
+    order = np.lexsort((firsts, texts))
+    base = texts[order].astype(np.int64) << 32
+    reach = np.maximum.accumulate(base + lasts[order])
+    new = np.ones(len(order), bool)
+    new[1:] = base[1:] + firsts[order[1:]] > reach[:-1] + SPAN
+    heads = np.flatnonzero(new)
+    ends = np.append(heads[1:], len(order)) - 1
+    return order[heads], firsts[order[heads]].astype("<i4"), (reach[ends] - base[ends]).astype("<i4")
+
+
 def leading(suffixes: np.ndarray) -> np.ndarray:
     """The first seven bytes of each suffix as a number, in byte order."""
     weights = np.int64(1) << np.arange(48, -1, -8, dtype=np.int64)
@@ -236,32 +320,40 @@ def leading(suffixes: np.ndarray) -> np.ndarray:
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows of a range that also start in a smaller document, as runs of starts."""
-    docs, versions, starts, firsts, lasts, flat = _unpacked(
-        batches, ["<i8", "<i4", "<i4", "<i4", "<i4", "u1"], [8, 4, 4, 4, 4, CONTEXT])
+    held = []
+    for batch in batches:
+        known = batch.column("contexts").is_null()
+        if known.true_count:
+            yield pa.record_batch(_unpacked([batch.filter(known).select(_names(_SUFFIXES)[:-1])],
+                                            ["<i8", "<i4", "<i4", "<i4"], [8, 4, 4, 4]), _names(_RUNS))
+        held.append(batch.filter(pc.invert(known)))
+    docs, versions, starts, ends, flat = _unpacked(held, ["<i8", "<i4", "<i4", "<i4", "u1"], [8, 4, 4, 4, _KEY])
+    del held
     if not len(docs):
         return
-    around, ahead, behind = flat.reshape(-1, CONTEXT), starts - firsts, starts - lasts
-    suffixes = np.concatenate([around[:, BEFORE:], around[:, :BEFORE], np.stack([ahead, behind], 1).astype(np.uint8),
-                               np.zeros((len(docs), 2), np.uint8)], 1)
-    keys = np.ascontiguousarray(suffixes).view(">u8").astype(np.uint64)
+    suffixes = flat.reshape(-1, _KEY)
+    ahead, behind = (suffixes[:, c].astype(np.int32) for c in (CONTEXT, CONTEXT + 1))
+    keys = suffixes.view(">u8").astype(np.uint64)
     members, run = multikey_order(keys)
     heads = np.flatnonzero(np.diff(run, prepend=-1))
     least = np.minimum.reduceat(docs[members], heads)
     later = members[docs[members] > least[run]]
     if len(later):
-        yield pa.record_batch([docs[later], versions[later], firsts[later], lasts[later]], _names(_RUNS))
+        yield pa.record_batch([docs[later], versions[later], starts[later] - ahead[later], ends[later] - behind[later]],
+                              _names(_RUNS))
     # Runs that share a leading gram differ further on: compare them window by window.
     lead = keys[members[heads], :2]
+    del keys
     group = np.cumsum(np.any(np.diff(lead, axis=0, prepend=~lead[:1]) != 0, axis=1)) - 1
     mixed = np.flatnonzero(np.bincount(group)[group] > 1)
     cuts = np.flatnonzero(np.diff(group[mixed], prepend=-1))
     at = 0
     while at < len(mixed):
-        end = int(np.searchsorted(cuts, at + 20_000))
+        end = int(np.searchsorted(cuts, at + SLICE))
         end = int(cuts[end]) if end < len(cuts) else len(mixed)
         runs = mixed[at:end]
         some = members[heads[runs]]
-        hit, offsets = _repeated_windows(around[some], ahead[some], behind[some], least[runs], group[runs])
+        hit, offsets = _repeated_windows(suffixes[some], least[runs])
         # Every place where the run's smallest document has this suffix gets the run's result.
         sizes = np.diff(heads, append=len(members))[runs]
         places = np.repeat(heads[runs] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
@@ -273,35 +365,41 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         picks = np.repeat(bounds[0] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         who = np.repeat(places, counts)
         if len(who):
-            first, last = starts[who] - offsets[picks, 0], starts[who] - offsets[picks, 1]
+            first, last = starts[who] - offsets[picks, 0], ends[who] - offsets[picks, 1]
             yield pa.record_batch([docs[who], versions[who], first.astype(np.int32), last.astype(np.int32)],
                                   _names(_RUNS))
         at = end
 
 
-def _repeated_windows(around: np.ndarray, ahead: np.ndarray, behind: np.ndarray, docs: np.ndarray,
-                      group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _repeated_windows(suffixes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each surrounding, the windows that a smaller document also has.
 
-    Windows start ``ahead`` to ``behind`` bytes before the landmark.  Returns row
-    numbers and, for each, the (farthest, nearest) start of a run of such windows.
+    Windows at one distance before the landmark are compared at a time.
+    Returns row numbers and, for each, the (farthest, nearest) start of a run
+    of such windows.
     """
-    counts = ahead - behind + 1
-    row = np.repeat(np.arange(len(around)), counts)
-    offset = np.repeat(ahead + np.cumsum(counts) - counts, counts) - np.arange(counts.sum())
-    begin = row * CONTEXT + BEFORE - offset
-    hashes = span_hashes(around.ravel(), begin, begin + SPAN)
-    hashes ^= mix(group[row].astype(np.uint64) * np.uint64(64) + offset.astype(np.uint64))
-    order = np.argsort(hashes, kind="stable")
-    new = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0)
-    least = np.minimum.reduceat(docs[row[order]], new)
-    repeated = np.zeros(len(row), bool)
-    repeated[order] = docs[row[order]] > np.repeat(least, np.diff(new, append=len(order)))
-    hit = np.flatnonzero(repeated)
-    follows = (np.diff(hit, prepend=-2) == 1) & (np.diff(row[hit], prepend=-1) == 0)
-    begins = np.flatnonzero(~follows)
-    ends = np.append(begins[1:], len(hit))[:len(begins)] - 1
-    return row[hit[begins]], np.stack([offset[hit[begins]], offset[hit[ends]]], 1)
+    hashes = np.empty((REACH, len(suffixes)), np.uint64)
+    for at in range(0, len(suffixes), SLICE):
+        part = suffixes[at:at + SLICE]
+        around = np.concatenate([part[:, SPAN:CONTEXT], part[:, :SPAN]], 1)
+        begin = np.arange(REACH)[:, None] + np.arange(len(part)) * CONTEXT
+        hashes[:, at:at + SLICE] = span_hashes(around.ravel(), begin, begin + SPAN)
+    farthest, nearest = BEFORE - suffixes[:, CONTEXT].astype(int), BEFORE - suffixes[:, CONTEXT + 1].astype(int)
+    repeated = np.zeros((len(suffixes), REACH), bool)
+    for place in range(REACH):
+        rows = np.flatnonzero((farthest <= place) & (place <= nearest))
+        if not len(rows):
+            continue
+        values = hashes[place, rows]
+        order = np.argsort(values, kind="stable")
+        rows, values = rows[order], values[order]
+        new = np.flatnonzero(np.diff(values, prepend=~values[:1]) != 0)
+        least = np.minimum.reduceat(docs[rows], new)
+        repeated[rows, place] = docs[rows] > np.repeat(least, np.diff(new, append=len(rows)))
+    row, place = np.nonzero(repeated)
+    begins = np.flatnonzero((np.diff(place, prepend=-2) != 1) | (np.diff(row, prepend=-1) != 0))
+    ends = np.append(begins[1:], len(row))[:len(begins)] - 1
+    return row[begins], BEFORE - np.stack([place[begins], place[ends]], 1)
 
 
 def _cut(text: bytes, runs: list[tuple[int, int]]) -> tuple[bytes, int, int]:

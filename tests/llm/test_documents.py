@@ -5,13 +5,15 @@ import random
 import re
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.contamination import find_contamination, item_words, positional_index, proximity_matches
 from ledgerloom.llm.near_duplicates import near_duplicates
 from ledgerloom.llm.packing import Encoder, balanced_sequences, pack_documents
-from ledgerloom.llm.repeated_spans import SPAN, remove_repeated_spans
+from ledgerloom.llm.repeated_spans import SPAN, _find_landmarks, _find_suffixes, remove_repeated_spans
 
 SCHEMA = "doc_id long, text string, part string"
 
@@ -55,6 +57,36 @@ def test_spans_match_brute_force(corpus):
     assert {(r[0], bytes(r[1]), *r[2:]) for r in got} == want and len(got) == len(rows)
 
 
+def test_common_passages_are_combined_before_they_are_shuffled():
+    passage = "".join(random.Random(4).choices("abcdefgh ", k=300))
+    for texts in ([passage] * 2000, ["x" * 300_000, "x" * 200_000], ["abcde" * 50_000] * 2):
+        docs, versions = np.arange(len(texts)), np.zeros(len(texts), np.int32)
+        found = list(_find_landmarks(1)(iter([pa.record_batch([docs, versions, pa.array(texts)], ["a", "b", "c"])])))
+        assert sum(pa.compute.sum(b["size"]).as_py() for b in found) <= 40 * len(texts)
+        starts = pa.array([list(range(0, 250))] * len(texts), pa.list_(pa.int32()))
+        rows = pa.record_batch([docs, versions, pa.array([t.encode() for t in texts]), starts],
+                               ["_doc", "_version", "_bytes", "_starts"])
+        compared = [b.filter(b["contexts"].is_valid()) for b in _find_suffixes(np.zeros(0, np.int64))(iter([rows]))]
+        assert 0 < sum(pa.compute.sum(b["size"]).as_py() or 0 for b in compared) < 200
+
+
+def test_long_runs_match_brute_force(spark):
+    # Invented texts whose every position looks alike, with a shorter share of each in a smaller document.
+    texts = ["x" * 60 + "q", "ab" * 26 + "c", "k" + "x" * 250_000 + "y" + "ab" * 100_000, "x" * 49 + "ab" * 24, "x" * 70_000]
+    seen, want = set(), []
+    for doc, text in enumerate(texts):
+        starts = range(len(text) - SPAN + 1)
+        gone = bytearray(len(text))
+        for p in starts:
+            if text[p:p + SPAN] in seen:
+                gone[p:p + SPAN] = b"\1" * SPAN
+        seen |= {text[p:p + SPAN] for p in starts}
+        want.append((doc, sum(gone), len(re.findall(b"\1+", bytes(gone)))))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = remove_repeated_spans(docs).select("doc_id", "n_removed", "n_spans").collect()
+    assert sorted(map(tuple, got)) == want
+
+
 def test_similar_documents_match_brute_force(corpus):
     rows, _, docs = corpus
     sets = {}
