@@ -148,21 +148,25 @@ def near_duplicate_vectors(vectors: DataFrame, *, threshold: float = 0.98) -> Da
                             F.col("embedding").cast("array<double>"))
     finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     usable = source.where("vec_id is not null and label is not null").where(finite).where(
-        "exists(embedding, x -> x != 0)").distinct()
-    classes = usable.groupBy("label", "embedding").agg(
-        F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"), F.collect_list("vec_id").alias("ids"))
-    classes = stored(classes, "vectors")
-    heads = classes.select(F.col("first").alias("vec_id"), "label", "embedding", "copies")
+        "exists(embedding, x -> x != 0)")
+    # Equal vectors are one class, known by two hashes; its members stay rows of their own.
+    same = ["label", "class_a", "class_b"]
+    heads = usable.distinct().groupBy("label", "embedding").agg(
+        F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
+    hashes = {"class_a": F.xxhash64("embedding"), "class_b": F.xxhash64(F.lit(1), "embedding")}
+    heads = stored(heads.withColumns(hashes), "vectors")
+    members = stored(usable.withColumns(hashes).select("vec_id", *same).distinct(), "members")
     filed = heads.select("vec_id", "label", "embedding").mapInArrow(_file, "vec_id long, cell long")
     near = in_block_pairs(filed, "cell", "vec_id", BLOCK).join(heads.select("vec_id", "embedding"), "vec_id")
     groups = connected_components(compare_groups(near, "cell", _meet(threshold), "u long, v long"))
     groups = groups.withColumnRenamed("vertex", "vec_id")
     tied = in_block_pairs(heads.join(groups, "vec_id"), "component", "vec_id", BLOCK)
     counts = compare_groups(tied, "component", _count(threshold), "vec_id long, n_links long")
-    found = heads.select("vec_id", "copies").join(groups, "vec_id", "left").join(
+    found = heads.select("vec_id", "copies", *same).join(groups, "vec_id", "left").join(
         counts.groupBy("vec_id").agg(F.sum("n_links").alias("others")), "vec_id", "left")
-    members = classes.select(F.col("first"), F.explode("ids").alias("vec_id")).join(
-        found.withColumnRenamed("vec_id", "first"), "first").select(
+    # Both sides are stored, so Spark can split a class that holds many of the rows.
+    found = stored(found.withColumnRenamed("vec_id", "first"), "classes")
+    members = members.join(found, same).select(
         "vec_id", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "first").alias("component_id"))
     members = members.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"), F.min("component_id").alias("component_id"))

@@ -6,11 +6,12 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import jobs
+from ledgerloom.llm import embeddings, jobs
 from ledgerloom.llm.embeddings import near_duplicate_vectors
 from ledgerloom.llm.language import fit_languages, predict_language
 from ledgerloom.llm.licenses import known_digests, scan_licenses
 from ledgerloom.llm.quality import fit_quality, judge_quality
+from ledgerloom.llm.storage import stored
 from ledgerloom.llm.toxicity import fit_toxicity, score_toxicity
 from ledgerloom.llm.web_archive import derive_records, digest, write_warc
 from ledgerloom.workspace import fresh_dir
@@ -70,6 +71,22 @@ def test_vectors_match_brute_force(spark):
     assert set(map(tuple, got.collect())) == {(i, len(links[i]), group[i], group[i] == i) for i in links}
 
 
+def test_copies_of_a_vector_stay_rows_of_their_own(spark, monkeypatch):
+    longest = []
+
+    def watched(rows, name):
+        rows = stored(rows, name)
+        lists = [f.name for f in rows.schema if f.dataType.typeName() == "array"]
+        longest.extend(rows.agg(*(F.max(F.size(c)) for c in lists)).first() if lists else [])
+        return rows
+
+    monkeypatch.setattr(embeddings, "stored", watched)
+    vectors = spark.range(500).selectExpr("id + 7 as vec_id", "array(1d, 2d, if(id = 3, 3.001d, 3d)) embedding", "0 label")
+    got = near_duplicate_vectors(vectors).collect()
+    assert sorted(map(tuple, got)) == [(i, 499, 7, i == 7) for i in range(7, 507)]
+    assert max(longest) == 3
+
+
 def test_licenses_by_text_and_line(spark):
     docs = spark.createDataFrame([
         (1, "Copyright (c) 2020 Somebody\n\nreleased under the mit licence"), (2, "prose\nLicensed under CC-BY-NC 4.0\nmore"),
