@@ -1,13 +1,15 @@
 """Recognise texts that are known licence texts by a digest of their canonical form.
 
-The canonical form drops copyright lines, case, punctuation and spacing and
-settles equivalent spellings.  Two texts with the same words then have the
+The canonical form drops who holds the copyright, case, punctuation and spacing
+and settles equivalent spellings.  Two texts with the same words then have the
 same digest, so recognising is a hash join.  Each text is looked up as a
 whole and line by line, since pages often carry a notice as one line.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,18 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
-#: Licence identifiers with the texts and one-line notices that stand for them.
+#: Full licence texts, one a file; the name up to ``.txt`` or a variant's name is the identifier.
+TEXTS = Path(__file__).with_name("license_texts")
+#: Where the terms end and advice on using the licence begins; many copies stop here.
+TERMS_END = "END OF TERMS AND CONDITIONS"
+#: Headings that copies of a text without one of its own carry.
+HEADINGS = {
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "BSD License",
+                     'BSD 3-Clause "New" or "Revised" License'],
+}
+
+#: Licence identifiers with the short texts and one-line notices that stand for them.
 KNOWN = [
     ("MIT", _MIT),
     ("MIT", "MIT License\n\n" + _MIT),
@@ -64,24 +77,41 @@ SPELLINGS = [
     (r"\b(cc|by|nc|sa|nd)-", "$1 "),
 ]
 _SPELLED = r"licen|ver|v\.|v\d|creative|non-|cc|by-|nc-"
-#: Lines that name who holds the rights and since when.
-COPYRIGHT_LINE = r"(?m)^\W*(?:copyright\b(?! notice| holder)|\(c\)\s|©).*$"
+#: Who holds the rights and since when, up to the end of the line or to what else it says.
+COPYRIGHT = (r"(?m)^\W*(?:copyright\b(?! notice| holder)|\(c\)\s|©).*?(?:$|(?=\ball rights reserved\b"
+             r"|\b(?:this \w+ is )?(?:licen[cs]ed|released) under\b|\bpermission is hereby\b|\bpermission to use\b"
+             r"|\bredistribution and use\b))")
 
 
 def canonical(text: Column) -> Column:
     """The words that make up a licence text, in a form that equal licences share."""
     text = F.lower(F.coalesce(text, F.lit("")))
-    text = F.when(text.rlike("copyright|©|\\(c\\)"), F.regexp_replace(text, COPYRIGHT_LINE, " ")).otherwise(text)
+    text = F.when(text.rlike("copyright|©|\\(c\\)"), F.regexp_replace(text, COPYRIGHT, " ")).otherwise(text)
     spelled = text
     for pattern, replacement in SPELLINGS:
         spelled = F.regexp_replace(spelled, pattern, replacement)
     text = F.when(text.rlike(_SPELLED), spelled).otherwise(text)
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    # Beside a licence the phrase adds nothing; alone it is a notice.
+    reserved = "all rights reserved"
+    return F.when(text.contains(reserved) & (text != reserved),
+                  F.trim(F.regexp_replace(text, rf"(?:^| ){reserved}(?= |$)", ""))).otherwise(text)
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """(identifier, text) of each text in ``TEXTS``, whole, without its appendix and with its headings."""
+    found = []
+    for path in sorted(TEXTS.glob("*.txt")):
+        name, text = path.stem.removesuffix(".regents"), path.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(TERMS_END)
+        found += [(name, text), (name, terms), (name, terms + end)]
+        found += [(name, f"{heading}\n\n{text}") for heading in HEADINGS.get(name, [])]
+    return found
 
 
 def known_digests(spark: SparkSession, known: list[tuple[str, str]] | None = None) -> DataFrame:
-    """(``digest``, ``license_id``) of known licence texts, by default ``KNOWN``."""
-    rows = spark.createDataFrame(KNOWN if known is None else known, "license_id string, text string")
+    """(``digest``, ``license_id``) of known licence texts, by default ``KNOWN`` and the full texts."""
+    rows = spark.createDataFrame(KNOWN + full_texts() if known is None else known, "license_id string, text string")
     return rows.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license_id").groupBy("digest").agg(
         F.min("license_id").alias("license_id"))
 

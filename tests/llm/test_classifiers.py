@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import embeddings, jobs
 from ledgerloom.llm.embeddings import near_duplicate_vectors
 from ledgerloom.llm.language import fit_languages, predict_language
-from ledgerloom.llm.licenses import known_digests, scan_licenses
+from ledgerloom.llm.licenses import TEXTS, known_digests, scan_licenses
 from ledgerloom.llm.quality import fit_quality, judge_quality
 from ledgerloom.llm.storage import stored
 from ledgerloom.llm.toxicity import fit_toxicity, score_toxicity
@@ -98,6 +98,24 @@ def test_licenses_by_text_and_line(spark):
     assert sorted(str(r.license_id) for r in whole.collect()) == ["MIT", "None"]
 
 
+def test_full_licenses_and_copyright_lines_that_say_more(spark):
+    # Copyright holders are made up for the test.
+    texts = {p.stem: p.read_text(encoding="utf-8") for p in TEXTS.glob("*.txt")}
+    holder = "Copyright (c) 2024, Acme Inc. All rights reserved.\n\n"
+    whole = [(name, texts[name]) for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0")]
+    whole += [(name, head + holder + texts[name]) for name, head in (
+        ("BSD-2-Clause", ""), ("BSD-3-Clause", ""), ("BSD-3-Clause", "BSD 3-Clause License\n\n"))]
+    whole.append(("Apache-2.0", texts["Apache-2.0"].split("   APPENDIX")[0]))
+    docs = spark.createDataFrame(list(enumerate(t for _, t in whole)), "doc_id long, text string")
+    got = {r.doc_id: r.license_id for r in scan_licenses(docs, known_digests(spark)).collect()}
+    assert got == {i: name for i, (name, _) in enumerate(whole)}
+    lines = ["Copyright 2024 Acme. All rights reserved.", "(c) 2024 Acme Inc. Licensed under the MIT License.",
+             "Copyright 2024 Acme", "© Acme. All rights reserved. Released under the MIT License."]
+    docs = spark.createDataFrame([(i, "prose\n" + line) for i, line in enumerate(lines)], "doc_id long, text string")
+    got = {r.doc_id: r.notices for r in scan_licenses(docs, known_digests(spark)).collect()}
+    assert got == {0: ["proprietary"], 1: ["MIT"], 2: [], 3: ["MIT"]}
+
+
 def test_web_records_refer_to_their_response(spark):
     page = ("<html lang='en'><head><title>A &amp; B</title><script>var x = '<p>';</script></head>"
             "<body><p>One</p><!-- no --><p>Two <b>bold</b></p><a href='/next'>on</a></body></html>")
