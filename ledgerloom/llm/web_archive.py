@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 RECORDS = ("record_id string, record_type string, refers_to string, target_uri string, record_date string, "
            "content_type string, source_digest string, block_digest string, block string")
 
-#: Response headers that the metadata record repeats.
-KEPT_HEADERS = ["content-type", "content-language", "last-modified", "etag", "server"]
-
+_LINE_END = re.compile(r"\r\n|\r|\n")
+#: A header's value may go on in lines that start with a space.
+_FOLD = re.compile(r"(?:\r\n|\r|\n)[ \t]+")
 _HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.S | re.I)
 _BREAK = re.compile(r"<(?:/?(?:p|div|h[1-6]|li|ul|ol|tr|table|article|section|nav|header|footer|blockquote|pre)|br|hr)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
@@ -49,17 +49,21 @@ def plain_text(page: str) -> str:
 
 
 def metadata_fields(headers: str, page: str, source_digest: str) -> str:
-    """The block of a metadata record: one ``name: value`` a line."""
-    status, *lines = (headers or "").splitlines() or [""]
-    given = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-    fields = [("http-status", status)] + [(k, given[k]) for k in KEPT_HEADERS if k in given]
-    fields.append(("source-payload-digest", source_digest))
+    """The block of a metadata record: one ``name: value`` a line.
+
+    All response headers come first, in their order and as often as they occur.
+    """
+    status, *lines = _LINE_END.split(_FOLD.sub(" ", headers or ""))
+    given = [line.partition(":") for line in lines]
+    given = "".join(f"{name.strip().lower()}: {value.strip()}\r\n" for name, colon, value in given if colon)
+    fields = [("source-payload-digest", source_digest)]
     for name, pattern in (("title", _TITLE), ("language", _LANG)):
         if found := pattern.search(page):
             fields.append((name, _one_line(found[1])))
     links = dict.fromkeys(_one_line(a or b or c) for a, b, c in _LINK.findall(page))
     fields += [("outlink", link) for link in links if link]
-    return "".join(f"{k}: {v}\r\n" for k, v in fields if v)
+    first = f"http-status: {status}\r\n" if status else ""
+    return first + given + "".join(f"{k}: {v}\r\n" for k, v in fields if v)
 
 
 def derive_records(responses: DataFrame) -> DataFrame:
