@@ -1,11 +1,10 @@
-"""Join documents whose sets of word shingles are similar, with a MinHash LSH forest.
+"""Join documents whose sets of word shingles are similar, by bands of MinHash values.
 
 1. Each text becomes a set of five-word shingles.  Texts of equal words are
    one class, represented by its smallest ``doc_id``.
-2. Each class gets one label per tree of the forest: a row of MinHash values.
-   Labels that agree in a prefix meet in the tree's prefix trie.  The prefix
-   is shortened from the whole label until a pair at the threshold would be
-   found with the target recall.
+2. Each class gets one label per tree: a row of MinHash values.  Classes whose
+   labels are equal in some tree meet.  All labels have one length, the longest
+   with which a pair at the threshold is found with the target recall.
 3. Classes that meet and whose sketches don't rule out similarity are tied
    together into candidate groups.
 4. Each candidate group compares the exact shingle sets of all its members.
@@ -102,9 +101,9 @@ def _sign(values: int):
 
 
 def _meet(least_share: float):
-    """Tie together the members of a trie node that sketches connect.
+    """Tie together the classes with one label that sketches connect.
 
-    Each member is compared with those not reached yet, so a node full of
+    Each member is compared with those not reached yet, so a label full of
     near copies costs one comparison a member.
     """
 
