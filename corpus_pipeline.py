@@ -8,7 +8,7 @@ a table in the shared folder between each two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.contamination import find_contamination
@@ -21,16 +21,32 @@ from ledgerloom.llm.storage import stored
 from ledgerloom.sources.tables import read_table
 
 
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def set_apart(docs: DataFrame, needed: list[str]) -> DataFrame:
+    """``docs`` with the columns that aren't ``needed`` under names that no operator uses."""
+    return docs.select(*(_column(c).alias(c if c in needed else f"_other_{i}") for i, c in enumerate(docs.columns)))
+
+
+def put_back(rows: DataFrame, docs: DataFrame, needed: list[str]) -> DataFrame:
+    """The columns of ``docs``, which ``set_apart`` renamed, under their own names again."""
+    return rows.select(*(F.col(c if c in needed else f"_other_{i}").alias(c) for i, c in enumerate(docs.columns)))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    return judge_quality(docs, fit_quality(docs, labels)).where("good").select(*docs.columns)
+    needed = ["doc_id", "text", "source", "lang"]
+    apart = set_apart(docs, needed)
+    return put_back(judge_quality(apart, fit_quality(apart, labels)).where("good"), docs, needed)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").select(*map(_column, docs.columns))
 
 
 def drop_repeated_spans(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,16 +54,19 @@ def drop_repeated_spans(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
     What a cut leaves of a character in its middle becomes U+FFFD.
     """
-    cut = remove_repeated_spans(docs)
+    needed = ["doc_id", "text", "n_chars"]
+    cut = remove_repeated_spans(set_apart(docs, needed))
     text = F.when(F.col("n_removed") > 0, F.make_valid_utf8(F.col("kept").cast("string"))).otherwise(F.col("text"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.when(
-        F.col("n_removed") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    cut = cut.withColumn("text", text).withColumn("n_chars", F.when(
+        F.col("n_removed") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
+    return put_back(cut, docs, needed)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold benchmark passages."""
-    found = find_contamination(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    found = find_contamination(docs.select("doc_id", "text"), read_table(spark, folder, "benchmark"))
+    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(
+        *map(_column, docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

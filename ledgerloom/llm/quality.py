@@ -156,9 +156,10 @@ def judge_quality(docs: DataFrame, model: ShapeModel, *, site: str = "source", s
     records = _record(sections.join(sites, same_site).drop(sites["_site"]), ["_site", "_section", "corpus"],
                       "site_quality", F.col("site"))
     records = broadcast_if_small(
-        records.select(F.col("_site").alias("_s"), F.col("_section").alias("_p"), "corpus", "site_quality"), "records")
+        records.select(F.col("_site").alias("_s"), F.col("_section").alias("_p"),
+                       F.col("corpus").alias("_corpus"), "site_quality"), "records")
     match = F.col("_site").eqNullSafe(F.col("_s")) & F.col("_section").eqNullSafe(F.col("_p"))
-    odds = _log_odds(F.col("text_quality")) + _log_odds(F.col("site_quality")) - _log_odds(F.col("corpus"))
+    odds = _log_odds(F.col("text_quality")) + _log_odds(F.col("site_quality")) - _log_odds(F.col("_corpus"))
     score = 1 / (1 + F.exp(-odds))
     return keyed(judged).join(records, match, "left").withColumn("quality_score", score).withColumn(
         "good", F.col("quality_score") >= least).select(*docs.columns, *added)
