@@ -13,6 +13,9 @@ over the tables of a data folder.
 - ``near_duplicates``: documents of similar word shingles.
 - ``quality``: text evidence combined with the record of a site and its sections.
 - ``embeddings``: near-duplicate vectors by lattice hashing.
+- ``spelling``: rare words next to a frequent one a letter away.
+- ``token_counts``: exact token counts at every prefix of a text.
+- ``hard_negatives``: vectors of other labels that are nearly as close as positives.
 
 ``text_blocks``, ``pair_blocks`` and ``components`` hold what several of them share.
 """

@@ -21,11 +21,14 @@ from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.quality import fit_quality, judge_quality
 from ledgerloom.llm.repeated_spans import remove_repeated_spans
 from ledgerloom.llm.samples import id_fold
+from ledgerloom.llm.token_counts import count_tokens
 from ledgerloom.llm.toxicity import fit_toxicity, score_toxicity
 from ledgerloom.sources.tables import read_table
 
 #: From this score on a text counts as toxic.
 TOXIC_FROM = 0.3
+#: Tokens that a model reads at once.
+TOKEN_LIMIT = 2048
 
 
 def tokenizer_file() -> str:
@@ -90,3 +93,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of each embedding and its number of links."""
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of each document, whether they exceed the limit, and how many characters fit it."""
+    counted = count_tokens(read_table(spark, folder, "documents"), tokenizer_file(), budget=TOKEN_LIMIT)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+                          "fits_chars")
