@@ -67,6 +67,29 @@ def filing_lines(filings: DataFrame, n_slots: int = 4) -> DataFrame:
                            *[slot_amount(F.col(f"_l.{s}")).alias(s) for s in slots])
 
 
+def unmapped_slots(filings: DataFrame, mapping: DataFrame, n_slots: int = 4) -> DataFrame:
+    """(``code``, ``slot``, ``code_mapped``, ``n_lines``, ``n_filings``): filled slots that no key reads.
+
+    A slot counts as filled whatever its text.  ``n_lines`` counts lines,
+    repeats included, ``n_filings`` the filings that hold one.  ``code_mapped``
+    tells whether the mapping reads another slot of the same line.  Lines
+    without a code are left out.
+    """
+    cells = F.flatten(F.transform(F.filter(all_lines(n_slots), lambda ln: ln["code"].isNotNull()), lambda ln: F.filter(
+        F.array(*[F.when(ln[s].isNotNull(), F.struct(ln["code"].alias("code"), F.lit(i).alias("slot")))
+                  for i, s in enumerate(_slots(n_slots), 1)]), lambda cell: cell.isNotNull())))
+    # In order, a filing's first cell of each kind differs from the one before it.
+    ordered = filings.select(F.array_sort(cells).alias("_cells"))
+    each = ordered.select("_cells", F.posexplode("_cells").alias("_i", "_cell"))
+    first = ~F.col("_cell").eqNullSafe(F.try_element_at("_cells", F.when(F.col("_i") > 0, F.col("_i"))))
+    counts = each.select("_cell.code", "_cell.slot", first.alias("_first")).groupBy("code", "slot").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if("_first").alias("n_filings"))
+    read = mapping.select(F.col("starting_from").alias("code"), F.col("col_number").alias("slot")).distinct()
+    codes = read.select("code", F.lit(True).alias("_known")).distinct()
+    return counts.join(read, ["code", "slot"], "left_anti").join(codes, "code", "left").select(
+        "code", "slot", F.coalesce("_known", F.lit(False)).alias("code_mapped"), "n_lines", "n_filings")
+
+
 def page_numbers() -> Column:
     return F.transform("pages", lambda p: p["numero"])
 

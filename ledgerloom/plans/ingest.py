@@ -96,7 +96,8 @@ def checked_items(d: Delivery) -> DataFrame:
 
     Archive level: 'bad_archive', else 'bad_path'; items of a bad-path
     archive get no reason of their own.  Member level: 'bad_inner_zip',
-    'bad_xml'.  Filing level: see :func:`reject_reason`.
+    'bad_xml'.  Filing level: see :func:`reject_reason`; filings without an
+    accounts page are dropped first and get no reason.
     """
     is_filing_row = F.col("bilan_index").isNotNull()
     good = good_path(d.anchor)
@@ -106,7 +107,7 @@ def checked_items(d: Delivery) -> DataFrame:
               .when(~good, F.lit(None).cast("string"))
               .when(F.col("error").isNotNull(), F.col("error"))
               .when(F.col("is_filing") & ~F.col("well_formed"), F.lit("bad_xml"))
-              .when(is_filing_row, reject_reason(d.mapping)))
+              .when(is_filing_row & has_account_page(), reject_reason(d.mapping)))
     return prepared.withColumn("reason", reason)
 
 

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from ledgerloom.plans.ingest import ingest_filings, open_delivery, rejected_filings
 from ledgerloom.sources.archives import BINARY_FILE_SCHEMA, DELIVERY_ANCHOR
 from ledgerloom.sources.mapping import CodeMapping
-from ledgerloom.sources.staging import DELIVERY
+from ledgerloom.sources.staging import DELIVERY, staging_schema
+from ledgerloom.sources.staging_table import arrivals_folder
 
 
 def archive_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 64) -> DataFrame:
@@ -59,11 +60,20 @@ def stream_ingest(archives: DataFrame, mapping: CodeMapping, staging: str,
     query.awaitTermination()
 
 
-def incremental_ingest(archives: DataFrame, staged: DataFrame, mapping: CodeMapping, staging: str,
-                       checkpoint: str, anchor: str = DELIVERY_ANCHOR) -> None:
-    """:func:`stream_ingest` of those archives that no row of ``staged`` came from."""
-    known = staged.select(F.col("archive_path").alias("path")).distinct()
-    stream_ingest(archives.join(known, "path", "left_anti"), mapping, staging, checkpoint, anchor)
+def incremental_ingest(archives: DataFrame, mapping: CodeMapping, root: str, staged: DataFrame | None = None,
+                       anchor: str = DELIVERY_ANCHOR) -> None:
+    """Append the filings of archives not taken before to the staging table at ``root``.
+
+    An archive is known by its path.  The checkpoint beside the table remembers
+    the paths of all runs, so an archive that comes again, in another file or
+    after a restart, is left out.  So are those that rows of ``staged`` came from.
+    """
+    if staged is not None:
+        known = staged.select(F.col("archive_path").alias("path")).distinct()
+        archives = archives.join(known, "path", "left_anti")
+    schema = staging_schema(mapping.keys)
+    stream_ingest(archives.dropDuplicates(["path"]), mapping, arrivals_folder(archives.sparkSession, root, schema),
+                  f"{root}/checkpoint", anchor)
 
 
 def reject_counts(archives: DataFrame, mapping: CodeMapping, out: str,

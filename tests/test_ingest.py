@@ -233,3 +233,14 @@ def test_mapping_check_fails_fast(spark):
     no_di = spark.createDataFrame([("FL", 3, "FJ")], "key string, col_number int, starting_from string")
     with pytest.raises(ValueError, match="DI"):
         mapping_check(no_di)
+
+
+def test_filings_without_accounts_pages_are_never_rejected(spark):
+    assets_only = {"01": ['<liasse code="AB" m1="5000"/>']}
+    archive = zip_of([inner("f1.zip", "f1.xml", filing_xml(siren=None, pages=assets_only)),
+                      inner("f2.zip", "f2.xml", filing_xml(siren=None))])
+    rows = [(f"{ROOT}/2024/09/a.zip", datetime.datetime(2024, 9, 1), len(archive), archive)]
+    archives = spark.createDataFrame(rows, "path string, modification_time timestamp, length long, content binary")
+    mapping = compile_mapping(spark.createDataFrame(MAPPING, "key string, col_number int, starting_from string"))
+    rejects = ingest.rejected_filings(open_delivery(archives, mapping)).collect()
+    assert [(r.member, r.reason) for r in rejects] == [("f2.zip/f2.xml", "no_siren")]
