@@ -25,12 +25,14 @@ RECORDS = ("record_id string, record_type string, refers_to string, target_uri s
 _LINE_END = re.compile(r"\r\n|\r|\n")
 #: A header's value may go on in lines that start with a space.
 _FOLD = re.compile(r"(?:\r\n|\r|\n)[ \t]+")
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.S | re.I)
+_HIDING = re.compile(r"<!--|<(script|style|noscript|template|head)\b", re.I)
 _BREAK = re.compile(r"<(?:/?(?:p|div|h[1-6]|li|ul|ol|tr|table|article|section|nav|header|footer|blockquote|pre)|br|hr)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title\s*>", re.S | re.I)
+_TITLE = re.compile(r"<title[^>]*>", re.I)
 _LANG = re.compile(r"<html[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
 _LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_ENDS = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "head", "title")}
+_ENDS["comment"] = re.compile("-->")
 
 
 def digest(content: bytes) -> str:
@@ -42,12 +44,48 @@ def _one_line(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
+def _shown(page: str) -> str:
+    """The page without comments, scripts and the like; one without an end hides nothing."""
+    kept, at, endless = [], 0, set()
+    for begin in _HIDING.finditer(page):
+        name = (begin[1] or "comment").lower()
+        if begin.start() < at or name in endless:
+            continue
+        if end := _ENDS[name].search(page, begin.end()):
+            kept.append(page[at:begin.start()])
+            at = end.end()
+        else:
+            endless.add(name)
+    return " ".join([*kept, page[at:]])
+
+
+def _tagged(page: str) -> str:
+    """The part that can hold tags.  Behind the last ``>`` each search for one would run to the end."""
+    return page[:page.rfind(">") + 1]
+
+
 def plain_text(page: str) -> str:
     """The visible text of a page, a line per block, without empty lines."""
-    text = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page).replace("\n", " ")))
+    shown = _shown(page).replace("\n", " ")
+    tagged = _tagged(shown)
+    text = _TAG.sub("", _BREAK.sub("\n", tagged)) + shown[len(tagged):]
     return "\n".join(line for line in map(_one_line, text.split("\n")) if line)
 
 
+def _head_fields(page: str) -> Iterator[tuple[str, str]]:
+    """The page's title, language and links, as far as it has them."""
+    page = _tagged(page)
+    if (begin := _TITLE.search(page)) and (end := _ENDS["title"].search(page, begin.end())):
+        yield "title", _one_line(page[begin.end():end.start()])
+    tags = [tag.start() for tag in _TAG.finditer(page)]
+    languages = (_LANG.match(page, at) for at in tags if page[at + 1:at + 5].lower() == "html")
+    if found := next(filter(None, languages), None):
+        yield "language", _one_line(found[1])
+    links = (_LINK.match(page, at) for at in tags if page[at + 1] in "aA")
+    for link in dict.fromkeys(_one_line(found[1] or found[2] or found[3]) for found in links if found):
+        yield "outlink", link
+
+
 def metadata_fields(headers: str, page: str, source_digest: str) -> str:
     """The block of a metadata record: one ``name: value`` a line.
 
@@ -57,11 +95,7 @@ def metadata_fields(headers: str, page: str, source_digest: str) -> str:
     given = [line.partition(":") for line in lines]
     given = "".join(f"{name.strip().lower()}: {value.strip()}\r\n" for name, colon, value in given if colon)
     fields = [("source-payload-digest", source_digest)]
-    for name, pattern in (("title", _TITLE), ("language", _LANG)):
-        if found := pattern.search(page):
-            fields.append((name, _one_line(found[1])))
-    links = dict.fromkeys(_one_line(a or b or c) for a, b, c in _LINK.findall(page))
-    fields += [("outlink", link) for link in links if link]
+    fields += _head_fields(page)
     first = f"http-status: {status}\r\n" if status else ""
     return first + given + "".join(f"{k}: {v}\r\n" for k, v in fields if v)
 

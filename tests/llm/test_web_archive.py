@@ -1,6 +1,10 @@
 """Fields of metadata records."""
 
-from ledgerloom.llm.web_archive import metadata_fields
+import time
+
+import pytest
+
+from ledgerloom.llm.web_archive import derive_records, metadata_fields, plain_text
 
 
 def test_every_response_header_is_kept_in_order():
@@ -11,3 +15,22 @@ def test_every_response_header_is_kept_in_order():
         "x-robots-tag: noindex, nofollow", "link: </b>; rel=prev", "x-empty: ", "content-length: 12",
         "source-payload-digest: sha1:A", ""]
     assert metadata_fields(None, "", "sha1:A") == "source-payload-digest: sha1:A\r\n"
+
+
+def test_what_never_ends_hides_nothing():
+    page = "<!-- a --><p>one</p><script>x</script> two <SCRIPT>three <style>s</style> <!-- four <b"
+    assert plain_text(page) == "one\ntwo three <!-- four <b"
+
+
+@pytest.mark.parametrize("opened", ["<script ", "<!-- ", "<p ", "<title>", "<html ", "<a "])
+def test_large_pages_of_unclosed_tags_take_seconds(opened):
+    for page in (opened * 400_000, opened * 400_000 + ">"):
+        start = time.monotonic()
+        plain_text(page)
+        metadata_fields("", page, "sha1:A")
+        assert time.monotonic() - start < 30
+
+
+def test_no_responses_give_no_records(spark):
+    columns = "record_id string, target_uri string, record_date string, http_headers string, payload string, payload_digest string"
+    assert derive_records(spark.createDataFrame([], columns)).isEmpty()
