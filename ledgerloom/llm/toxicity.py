@@ -3,8 +3,9 @@
 A term is the hash of a lower-case word, present or not.  Besides a weight,
 each term has a short vector, and the product of two terms' vectors weighs
 the pair: an insult next to the mention of a group can count for more than
-both alone.  Only terms that lean clearly towards one label take part, since a
-model of all would learn the sample's rare words by heart.
+both alone.  Only terms that lean clearly towards one label, by themselves or
+together with another term, take part, since a model of all would learn the
+sample's rare words by heart.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ SAMPLE_ROWS = 16_000
 LEAST_DOCUMENTS = 4
 #: Standard errors by which a term's share of toxic documents must differ from the sample's.
 LEAST_LEANING = 4.0
+#: The same for two terms together, against the share of either alone; higher, as there are many pairs.
+LEAST_PAIR_LEANING = 7.0
+#: Pairs are judged of terms in this share of the documents; rarer ones hardly meet by chance.
+COMMON_SHARE = 0.02
 
 
 class TermModel(NamedTuple):
@@ -67,6 +72,34 @@ def distinct_terms(block: TextBlock, known: np.ndarray | None = None) -> tuple[n
     return both & ((1 << TERM_BITS) - 1), bounds
 
 
+def _leaning(toxic: np.ndarray, counts: np.ndarray, share: np.ndarray | float) -> np.ndarray:
+    """Standard errors between toxic documents and what ``share`` of ``counts`` would be."""
+    return np.abs(toxic - share * counts) / np.sqrt(share * (1 - share) * counts + 1e-9)
+
+
+def pair_terms(place: np.ndarray, bounds: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Marks terms that lean towards a label when another one is there, beyond what that one tells alone."""
+    common = np.flatnonzero(counts >= max(COMMON_SHARE * len(labels), LEAST_DOCUMENTS))
+    column = np.full(len(counts), -1)
+    column[common] = np.arange(len(common))
+    both, toxic = (np.zeros((len(common), len(common)), np.float32) for _ in range(2))
+    for at in range(0, len(labels), 1000):
+        rows = np.diff(bounds[at:at + 1001])
+        held = column[place[bounds[at]:bounds[at] + rows.sum()]]
+        present = np.zeros((len(rows), len(common)), np.float32)
+        present[np.repeat(np.arange(len(rows)), rows)[held >= 0], held[held >= 0]] = 1
+        both += present.T @ present
+        marked = present[labels[at:at + 1000] > 0]
+        toxic += marked.T @ marked
+    share = np.clip(toxic.diagonal() / np.maximum(both.diagonal(), 1), 1e-3, 1 - 1e-3)
+    leaning = _leaning(toxic, both, share[:, None])
+    found = np.minimum(leaning, leaning.T)
+    np.fill_diagonal(found, 0)
+    marks = np.zeros(len(counts), bool)
+    marks[common] = found.max(1, initial=0) >= LEAST_PAIR_LEANING
+    return marks
+
+
 def fit(terms: list[np.ndarray], labels: np.ndarray, *, size: int = 4, rounds: int = 12, batch: int = 64,
         rate: float = 0.1, decay: float = 1e-4) -> TermModel:
     """Fit by stochastic gradient descent with a step size per weight."""
@@ -76,8 +109,8 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, *, size: int = 4, rounds: i
     names, place = np.unique(np.concatenate([*terms, np.zeros(0, np.int64)]), return_inverse=True)
     counts = np.bincount(place, minlength=len(names))
     toxic = np.bincount(place, np.repeat(labels, lengths), minlength=len(names))
-    leaning = np.abs(toxic - share * counts) / np.sqrt(share * (1 - share) * counts + 1e-9)
-    known = (counts >= LEAST_DOCUMENTS) & (leaning >= LEAST_LEANING)
+    known = (counts >= LEAST_DOCUMENTS) & (_leaning(toxic, counts, share) >= LEAST_LEANING)
+    known |= pair_terms(place, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]), labels, counts)
     new_place = np.cumsum(known) - 1
     terms = [new_place[p[known[p]]] for p in np.split(place, np.cumsum(lengths)[:-1])] if lengths else []
     model = TermModel(names[known], float(np.log(share / (1 - share))), np.zeros(known.sum()),
