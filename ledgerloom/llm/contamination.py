@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerloom.llm.storage import broadcast_if_small, stored
+from ledgerloom.llm.storage import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -61,7 +61,7 @@ def positional_index(docs: DataFrame, items: DataFrame) -> DataFrame:
         items.sparkSession.range(1).select(F.lit(END).alias("term")))
     tokens = keyed(docs).select("_doc", "_version", F.posexplode(
         F.array_append(text_words(F.col("text")), F.lit(END))).alias("position", "term"))
-    postings = tokens.join(broadcast_if_small(terms, "terms"), "term")
+    postings = tokens.join(stored(terms, "terms"), "term")
     return stored(postings.sortWithinPartitions("term"), "postings")
 
 
@@ -71,14 +71,16 @@ def rarest_terms(index: DataFrame, items: DataFrame, count: int = 2) -> DataFram
     known = index.groupBy("term").agg(F.count(F.lit(1)).alias("postings"))
     first, last = F.greatest(F.col("place") - F.col("span") + 1, F.lit(0)), F.least("place", F.col("size") - F.col("span"))
     windows = words.join(known, "term").withColumn("window", F.explode(F.sequence(first, last)))
-    order = Window.partitionBy("item", "window").orderBy("postings", "place")
-    return (windows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+    window = Window.partitionBy("item", "window")
+    # A window with a word that no document has occurs nowhere.
+    windows = windows.withColumn("found", F.count("place").over(window)).where("found = span")
+    return (windows.withColumn("rank", F.row_number().over(window.orderBy("postings", "place"))).where(F.col("rank") <= count)
             .select("term", "item", "place", "span", "size").distinct())
 
 
 def _met(index: DataFrame, anchors: DataFrame) -> DataFrame:
     """Postings of anchor terms with ``start``, where the item would begin in the document."""
-    found = index.join(broadcast_if_small(anchors, "anchors"), "term")
+    found = index.join(stored(anchors, "anchors"), "term")
     return found.select("_doc", "_version", "item", "span", "size", "place", (F.col("position") - F.col("place")).alias("start"))
 
 
@@ -89,7 +91,7 @@ def phrase_matches(docs: DataFrame, index: DataFrame, items: DataFrame) -> DataF
         F.min("place").alias("least"), F.max("place").alias("most")).where("least < most or span = 1")
     places = stored(starts.groupBy(*doc).agg(F.collect_list(F.struct("item", "start", "size")).alias("places")), "places")
     texts = keyed(docs).select(*doc, "text").join(
-        broadcast_if_small(places.select(*doc), "candidates"), doc, "left_semi").dropDuplicates(doc)
+        stored(places.select(*doc), "candidates"), doc, "left_semi").dropDuplicates(doc)
     texts = texts.join(places, doc).select(*doc, "places", text_words(F.col("text")).alias("words"))
     # Only the stretch that faces the item leaves the document's row.
     stretch = F.transform("places", lambda p: F.struct(
@@ -97,7 +99,7 @@ def phrase_matches(docs: DataFrame, index: DataFrame, items: DataFrame) -> DataF
         F.slice("words", F.greatest(p["start"], F.lit(0)) + 1, F.greatest(
             p["size"] + F.least(p["start"], F.lit(0)), F.lit(0))).alias("facing")))
     faced = texts.select(*doc, F.explode(stretch).alias("s")).select(*doc, "s.*").join(
-        broadcast_if_small(items.select("item", "item_id", "words", "span"), "item_words"), "item")
+        stored(items.select("item", "item_id", "words", "span"), "item_words"), "item")
     skipped = F.col("begin") - F.col("start")
     windows = F.filter(
         F.sequence(F.lit(0), F.greatest(F.size("facing") - F.col("span"), F.lit(0))),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerloom.llm.storage import broadcast_if_small, wider
+from ledgerloom.llm.storage import stored, wider
 from ledgerloom.llm.text_blocks import TextBlock, text_blocks
 
 #: Languages of a family; any other language is a family of its own.
@@ -29,6 +29,8 @@ FAMILIES = {
 }
 UNKNOWN = "und"
 BUCKETS = 4096
+#: Texts whose counts are held at a time.
+BLOCK_TEXTS = 500
 #: The most labelled documents the machines are fitted on, and the most of one language.
 SAMPLE_ROWS = 6000
 LANGUAGE_ROWS = 1000
@@ -102,7 +104,7 @@ class LanguageModel(NamedTuple):
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in text_blocks(batch.column("text")):
+        for block in text_blocks(batch.column("text"), block_texts=BLOCK_TEXTS):
             rows = [r.astype("<f4").tobytes() for r in gram_shares(block)]
             yield pa.record_batch([pa.array(rows, pa.binary()), batch.column("lang").slice(block.first, len(rows))],
                                   ["grams", "lang"])
@@ -120,7 +122,7 @@ def fit_languages(docs: DataFrame, *, families: dict[str, list[str]] | None = No
     texts = keys.groupBy("lang").agg(F.approx_count_distinct("key").alias("texts"))
     # Hashes are spread evenly, so the lowest share of their range holds that share of the texts.
     share = (F.col("key") / 2.0 ** 64 + 0.5) * F.col("texts")
-    keys = keys.join(broadcast_if_small(texts, "languages"), "lang").where(
+    keys = keys.join(stored(texts, "languages"), "lang").where(
         share <= 2 * language_rows + 100).select("lang", "key").distinct()
     ranked = keys.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("key")))
     chosen = ranked.where(F.col("place") <= language_rows).orderBy("place", "lang").limit(max_rows)
@@ -157,7 +159,7 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         model = shared.value
         for batch in batches:
             langs, scores = [], []
-            for block in text_blocks(batch.column("text")):
+            for block in text_blocks(batch.column("text"), block_texts=BLOCK_TEXTS):
                 n = len(block.bounds) - 1
                 some = model.predict(gram_shares(block)) if model.families else ([UNKNOWN] * n, np.zeros(n))
                 langs += some[0]

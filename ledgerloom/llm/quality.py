@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.samples import labelled_sample
-from ledgerloom.llm.storage import broadcast_if_small, stored, wider
+from ledgerloom.llm.storage import stored, wider
 from ledgerloom.llm.text_blocks import TextBlock, text_blocks, words
 
 FEATURES = ["capitals", "symbols", "repeats", "distinct", "word_length", "length"]
@@ -155,7 +155,7 @@ def judge_quality(docs: DataFrame, model: ShapeModel, *, site: str = "source", s
     same_site = sections["_site"].eqNullSafe(sites["_site"])
     records = _record(sections.join(sites, same_site).drop(sites["_site"]), ["_site", "_section", "corpus"],
                       "site_quality", F.col("site"))
-    records = broadcast_if_small(
+    records = stored(
         records.select(F.col("_site").alias("_s"), F.col("_section").alias("_p"),
                        F.col("corpus").alias("_corpus"), "site_quality"), "records")
     match = F.col("_site").eqNullSafe(F.col("_s")) & F.col("_section").eqNullSafe(F.col("_p"))

@@ -30,8 +30,8 @@ class TextBlock(NamedTuple):
     bounds: np.ndarray
 
 
-def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
-    """The column's texts in blocks of about ``block_bytes``; NULL counts as empty.
+def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES, block_texts: int | None = None) -> Iterator[TextBlock]:
+    """The column's texts in blocks of about ``block_bytes`` and at most ``block_texts``; NULL counts as empty.
 
     A longer text gets a block of its own.
     """
@@ -44,7 +44,7 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Te
     first = 0
     while first < len(column):
         last = int(np.searchsorted(bounds, bounds[first] + block_bytes, "right")) - 1
-        last = min(max(last, first + 1), len(column))
+        last = min(max(last, first + 1), len(column), first + (block_texts or len(column)))
         yield TextBlock(first, data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first])
         first = last
 

@@ -4,6 +4,7 @@ import gzip
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import embeddings, jobs
@@ -12,6 +13,7 @@ from ledgerloom.llm.language import fit_languages, predict_language
 from ledgerloom.llm.licenses import TEXTS, known_digests, scan_licenses
 from ledgerloom.llm.quality import fit_quality, judge_quality
 from ledgerloom.llm.storage import stored
+from ledgerloom.llm.text_blocks import text_blocks
 from ledgerloom.llm.toxicity import fit_toxicity, score_toxicity
 from ledgerloom.llm.web_archive import derive_records, digest, write_warc
 from ledgerloom.workspace import fresh_dir
@@ -25,6 +27,24 @@ def test_toxicity_on_held_out_labels(spark, data_root):
     assert right > 0.98
 
 
+def test_toxicity_of_terms_that_matter_only_together(spark):
+    # Made-up texts, toxic if they hold exactly one of two words; neither tells anything alone.
+    rng = np.random.default_rng(1)
+    rows = []
+    for i in range(3000):
+        one, other = (bool(x) for x in rng.integers(0, 2, 2))
+        noise = [f"w{n}" for n in rng.integers(0, 300, 30)]
+        rows.append((i, " ".join(noise + ["alpha"] * one + ["beta"] * other), int(one != other)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    scored = score_toxicity(docs.where("doc_id >= 2000"), fit_toxicity(docs, docs.where("doc_id < 2000")))
+    assert scored.where("(score >= 0.5) = (label = 1)").count() > 980
+
+
+def test_many_short_texts_are_counted_in_bounded_blocks():
+    blocks = list(text_blocks(pa.array(["ab"] * 1234), block_texts=500))
+    assert [(b.first, len(b.bounds) - 1) for b in blocks] == [(0, 500), (500, 500), (1000, 234)]
+
+
 def test_language_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     found = jobs.predicted_languages(spark, folder).where("held_out").join(
