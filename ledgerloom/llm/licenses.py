@@ -129,8 +129,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("_row"), F.coalesce("text", F.lit("")).alias("text"))
     # The whole text has position 0 and its lines follow; one row per document is always left.
     units = rows.select("doc_id", "_row", F.posexplode(F.concat(F.array("text"), F.split("text", r"\R"))).alias("at", "unit"))
-    units = units.select("doc_id", "_row", "at", canonical(F.col("unit")).alias("words")).where("at = 0 or words != ''")
-    digests = units.select("doc_id", "_row", "at", F.sha2("words", 256).alias("digest"))
+    units = units.where("at = 0 or trim(unit) != ''")
+    digests = units.select("doc_id", "_row", "at", F.sha2(canonical(F.col("unit")), 256).alias("digest"))
     found = digests.join(stored(known, "known_licenses"), "digest", "left").where("at = 0 or license_id is not null")
     whole, line = F.when(F.col("at") == 0, F.col("license_id")), F.when(F.col("at") > 0, F.col("license_id"))
     return found.groupBy("_row").agg(
