@@ -31,7 +31,10 @@ from ledgerloom.llm.packing import Encoder
 
 COUNTS = "doc_id long, n_bytes long, n_tokens long, fits_chars long, steps binary"
 
-CACHED_WORDS = 400_000
+#: Words that a cache holds before it is put aside; those used again are taken back from there.
+CACHED_WORDS = 250_000
+#: Beginnings of words of up to so many symbols are kept for longer.
+SHORT_BEGINNING = 6
 WORD_END = "</w>"
 #: The tokenizer's white space: Python's, but for four control characters.
 _SPACE = re.compile(r"([^\S\x1c-\x1f]+)")
@@ -50,6 +53,7 @@ class PrefixCounter(dict):
         from tokenizers import Tokenizer, models
 
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         described = json.loads(tokenizer_json)
         model = described["model"]
@@ -62,17 +66,27 @@ class PrefixCounter(dict):
         self.within = models.BPE(vocab=model["vocab"], merges=merges)
         self.at_end = self.tokenizer.model
         self.special = re.compile("|".join(re.escape(t["content"]) for t in described["added_tokens"]) or r"(?!)")
-        self.fitting: dict[tuple[str, str, bool], bool] = {}
+        #: By token, what ``_fits`` says of strings behind it.
+        self.fitting: dict[str, dict[str, int]] = {}
+        self.n_fitting = 0
         #: For each beginning of a piece: counts within a word, last tokens and counts at its end.
         self.begun: dict[str, tuple[list[int], list[str], list[int]]] = {"": ([0], [""], [0])}
 
-    def _fits(self, before: str, token: str, ends: bool) -> bool:
-        """Whether ``token`` can follow ``before``, or start a word if that is empty."""
-        if len(self.fitting) > 4 * CACHED_WORDS:
+    def _fits(self, before: str, token: str) -> int:
+        """Whether ``token`` can follow ``before``, or start a word if that is empty.
+
+        The sum of 1 if it can within a word and 2 if it can as the word's end.
+        """
+        if self.n_fitting > 4 * CACHED_WORDS:
             self.fitting.clear()
-        found = (self.at_end if ends else self.within).tokenize(before + token)
-        last = token + WORD_END if ends else token
-        fits = self.fitting[before, token, ends] = [t.value for t in found] == ([before, last] if before else [last])
+            self.n_fitting = 0
+        fits, first = 0, [before] if before else []
+        if token in self.tokens:
+            fits += [t.value for t in self.within.tokenize(before + token)] == [*first, token]
+        if token in self.end_tokens:
+            fits += 2 * ([t.value for t in self.at_end.tokenize(before + token)] == [*first, token + WORD_END])
+        self.fitting.setdefault(before, {})[token] = fits
+        self.n_fitting += 1
         return fits
 
     def piece(self, symbols: str) -> list[int]:
@@ -90,25 +104,27 @@ class PrefixCounter(dict):
         if shared == size:
             return counts[:size + 1]
         inner, last, counts = state = inner[:shared + 1], last[:shared + 1], counts[:shared + 1]
-        known, tokens, end_tokens = self.fitting.get, self.tokens, self.end_tokens
+        nothing: dict[str, int] = {}
+        known, longest = self.fitting.get, self.longest
+        after = [known(before, nothing) for before in last]
         for end in range(shared + 1, size + 1):
             n_inner = n_end = 0
-            for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
+            for start in range(end - 1, max(-1, end - 1 - longest), -1):
                 token = symbols[start:end]
-                if not n_inner and token in tokens:
-                    before = last[start]
-                    fits = known((before, token, False))
-                    if self._fits(before, token, False) if fits is None else fits:
+                fits = after[start].get(token)
+                if fits is None:
+                    fits = self._fits(last[start], token)
+                    after[start] = known(last[start], nothing)
+                if fits:
+                    if fits & 1:
                         n_inner, last_token = inner[start] + 1, token
-                if not n_end and token in end_tokens:
-                    before = last[start]
-                    fits = known((before, token, True))
-                    if self._fits(before, token, True) if fits is None else fits:
+                    if fits & 2:
                         n_end = inner[start] + 1
-                if n_inner and n_end:
-                    break
+                    if n_inner and n_end:
+                        break
             else:
                 raise ValueError("the tokenizer's vocabulary lacks a single byte")
+            after.append(known(last_token, nothing))
             inner.append(n_inner)
             last.append(last_token)
             counts.append(n_end)
@@ -165,6 +181,9 @@ class PrefixCounter(dict):
         return found + [base + n for n in self._any(text[first:])]
 
     def __missing__(self, word: str) -> bytes:
+        if word in self.older:
+            steps = self[word] = self.older[word]
+            return steps
         core = word[:-1] if word[-1:] in (".", ",") else word
         if core.isalpha() and (core.isascii() or max(core) < _PLAIN_BELOW):
             plain = core.lower()
@@ -184,9 +203,11 @@ class PrefixCounter(dict):
 
     def steps(self, text: str) -> bytes:
         """The table of a text: one signed byte a character."""
-        if len(self) > CACHED_WORDS or len(self.begun) > 3 * CACHED_WORDS:
+        if len(self) > CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
-            self.begun = {"": ([0], [""], [0])}
+        if len(self.begun) > 3 * CACHED_WORDS:
+            self.begun = {begin: state for begin, state in self.begun.items() if len(begin) <= SHORT_BEGINNING}
         return b"\0".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
