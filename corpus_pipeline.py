@@ -43,10 +43,28 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return put_back(judge_quality(apart, fit_quality(apart, labels)).where("good"), docs, needed)
 
 
+def numbered(docs: DataFrame, needed: list[str]) -> DataFrame:
+    """``docs`` set apart and stored with ``_row``, a number of each row's own.
+
+    Decisions are applied by it, so they reach rows whose ``doc_id`` is NULL or repeated.
+    """
+    return stored(set_apart(docs, needed).withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*map(_column, docs.columns))
+    """Keep one row of each group of near duplicates, that of the smallest ``doc_id``.
+
+    Repeated rows are such a group.  A NULL ``doc_id`` counts as the greatest,
+    and rows without words all stay.
+    """
+    needed = ["doc_id", "text"]
+    rows = numbered(docs, needed)
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).where("n_links > 0")
+    linked = stored(rows.select("_row", "doc_id").join(
+        found.select(F.col("doc_id").alias("_row"), "group_id"), "_row"), "linked")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row"))
+    stay = linked.groupBy("group_id").agg(first.alias("first")).select("first._row")
+    return put_back(rows.join(linked.join(stay, "_row", "left_anti"), "_row", "left_anti"), docs, needed)
 
 
 def drop_repeated_spans(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -63,10 +81,12 @@ def drop_repeated_spans(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that hold benchmark passages."""
-    found = find_contamination(docs.select("doc_id", "text"), read_table(spark, folder, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(
-        *map(_column, docs.columns))
+    """Drop the rows whose text holds benchmark passages."""
+    needed = ["doc_id", "text"]
+    rows = numbered(docs, needed)
+    found = find_contamination(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return put_back(rows.join(found.where("contaminated").select(F.col("doc_id").alias("_row")), "_row", "left_anti"),
+                    docs, needed)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
