@@ -84,3 +84,16 @@ def compact_staging(spark: SparkSession, root: str, schema: StructType) -> DataF
         publish(spark, root, folder)
     after = month_files(spark, root, schema).select(*DELIVERY, F.col("n_files").alias("files_after"))
     return before.join(after, DELIVERY).select(*DELIVERY, "n_filings", F.col("n_files").alias("files_before"), "files_after")
+
+
+def replace_filings(filings: DataFrame, root: str, archives: DataFrame) -> None:
+    """Let ``filings`` take the place of every row staged from ``archives`` (column ``archive_path``).
+
+    This rewrites the table, so hand over all archives that changed at once,
+    between ingests.  Readers see the old rows until the new ones are complete.
+    """
+    spark, schema, folder = filings.sparkSession, filings.schema, new_generation(root)
+    others = staging_rows(spark, root, schema).join(archives, "archive_path", "left_anti").select(*schema.names)
+    _write(others.unionByName(filings).repartitionByRange(*DELIVERY, "filing_id"), f"{folder}/compacted")
+    _write(spark.createDataFrame([], schema), f"{folder}/arrivals")
+    publish(spark, root, folder)
