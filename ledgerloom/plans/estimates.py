@@ -31,11 +31,12 @@ def sales_estimates(filings: DataFrame, balance_codes: list[str]) -> DataFrame:
     sales are taken to grow in proportion to size.
     """
     spark, path = filings.sparkSession, fresh_dir(filings.sparkSession, "balance_sizes")
-    size = sum((F.when(is_finite(c), F.abs(c)).otherwise(0.0) for c in balance_codes), F.lit(0.0))
+    size = sum((F.coalesce(F.nanvl(F.abs(c), F.lit(0.0)), F.lit(0.0)) for c in balance_codes), F.lit(0.0))
     company = F.coalesce(pad_siren("siren"), F.lit("none"))
     # Written once, since fitting and estimating both read it and opening archives is dear.
-    filings.select("filing_id", F.pmod(F.xxhash64(company), F.lit(FOLDS)).alias("fold"), F.col("FL").alias("sales"),
-                   F.when(size > 0, F.ln(size)).alias("x")).write.parquet(path)
+    sized = filings.select("filing_id", F.pmod(F.xxhash64(company), F.lit(FOLDS)).alias("fold"), F.col("FL").alias("sales"),
+                           size.alias("size"))
+    sized.withColumn("x", F.when((F.col("size") > 0) & is_finite("size"), F.ln("size"))).drop("size").write.parquet(path)
     rows = spark.read.parquet(path)
 
     known = rows.where(F.col("x").isNotNull() & (F.col("sales") > 0) & is_finite("sales")).select(
