@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.storage import stored
+from ledgerloom.llm.text_blocks import span_hashes
 
 #: Letter groups, one level of the trie each; all other letters are one more group.
 GROUPS = "e a i n s t r o l u d c m h g p bk fv yj wq xz".split()
@@ -35,6 +36,8 @@ TOP = 8
 SMALL_NODE = 12
 #: Distinct words that a task counts before it hands them on.
 COUNTED_WORDS = 200_000
+#: Pairs of words whose halves are compared at once.
+COMPARED_PAIRS = 500_000
 
 _LEVEL = np.full(256, len(GROUPS), np.int64)
 for _i, _letters in enumerate(GROUPS):
@@ -123,26 +126,50 @@ def one_edit_apart(a: bytes, b: bytes) -> bool:
 class Trie:
     """The words of one branch below the top levels, divided where many share a node."""
 
-    def __init__(self, words: list[bytes], counts: list[tuple[int, ...]], members: list[int], level: int) -> None:
+    def __init__(self, counts: np.ndarray, members: np.ndarray, level: int) -> None:
         self.level, self.members, self.children = level, members, {}
         if len(members) >= SMALL_NODE and level < len(GROUPS) + 1:
-            parts: dict[int, list[int]] = {}
-            for m in members:
-                parts.setdefault(counts[m][level], []).append(m)
-            self.children = {n: Trie(words, counts, part, level + 1) for n, part in parts.items()}
+            n = counts[members, level]
+            self.children = {k: Trie(counts, members[n == k], level + 1) for k in np.unique(n).tolist()}
 
-    def search(self, counts: tuple[int, ...], budget: int) -> Iterator[int]:
-        """Members that letter counts within the budget lead to, depth first."""
+    def search(self, counts: np.ndarray, asking: np.ndarray, budget: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The leaves that letter counts within the budgets lead to, depth first: who asks there, and the members.
+
+        All words that ask at a node go down from it together.
+        """
         if not self.children:
-            yield from self.members
+            yield asking, self.members
             return
-        n = counts[self.level]
-        if n in self.children:
-            yield from self.children[n].search(counts, budget)
-        if budget != SPENT and n - 1 in self.children:
-            yield from self.children[n - 1].search(counts, SPENT)
-        if budget == FREE and n + 1 in self.children:
-            yield from self.children[n + 1].search(counts, OWING)
+        own = counts[asking, self.level]
+        for n, child in self.children.items():
+            more, fewer = (own == n + 1) & (budget != SPENT), (own == n - 1) & (budget == FREE)
+            on = np.flatnonzero((own == n) | more | fewer)
+            if len(on):
+                left = np.where(more[on], SPENT, np.where(fewer[on], OWING, budget[on]))
+                yield from child.search(counts, asking[on], left)
+
+
+class Halves:
+    """The words' lengths and hashes of their halves, to find pairs that an edit leaves half alike."""
+
+    def __init__(self, words: list[bytes]) -> None:
+        self.length = np.array([len(w) for w in words])
+        letters, ends = np.frombuffer(b"".join(words), np.uint8), np.cumsum(self.length)
+        starts = ends - self.length
+        # The shorter half, and as many letters as the shorter half of a word with one letter more has.
+        self.first, self.more_first = (span_hashes(letters, starts, starts + n // 2) for n in (self.length, self.length + 1))
+        self.last, self.more_last = (span_hashes(letters, ends - n // 2, ends) for n in (self.length, self.length + 1))
+
+    def alike(self, asking: np.ndarray, members: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Pairs with half of the letters in common, the first as long as the second or one letter longer."""
+        step = max(1, COMPARED_PAIRS // len(members))
+        for at in range(0, len(asking), step):
+            some = asking[at:at + step]
+            first, last, longer = self.first[some, None], self.last[some, None], self.length[some, None] - self.length[members]
+            equal = (longer == 0) & ((first == self.first[members]) | (last == self.last[members]))
+            equal |= (longer == 1) & ((first == self.more_first[members]) | (last == self.more_last[members]))
+            rows, columns = np.nonzero(equal)
+            yield from zip(some[rows].tolist(), members[columns].tolist())
 
 
 def _search_branch(rows: pa.Table) -> pa.RecordBatch | None:
@@ -153,17 +180,14 @@ def _search_branch(rows: pa.Table) -> pa.RecordBatch | None:
         return None
     words = [w.encode("latin-1") for w in rows["word"].to_pylist()]
     n = rows["n"].to_pylist()
-    counts = list(map(tuple, letter_counts(words).tolist()))
-    trie = Trie(words, counts, own.tolist(), TOP)
+    counts, halves = letter_counts(words), Halves(words)
     near: Counter[int] = Counter()
     best: dict[int, tuple[int, bytes]] = {}
-    for asking, left in enumerate(budget.tolist()):
-        word = words[asking]
-        for found in trie.search(counts[asking], left):
-            other = words[found]
-            longer = len(word) - len(other)
-            asks = longer == 1 or not longer and (counts[asking], word) < (counts[found], other)
-            if asks and one_edit_apart(word, other):
+    for some, members in Trie(counts, own, TOP).search(counts, np.arange(len(words)), budget):
+        for asking, found in halves.alike(some, members):
+            word, other = words[asking], words[found]
+            if one_edit_apart(word, other) and (
+                    len(word) > len(other) or (counts[asking].tolist(), word) < (counts[found].tolist(), other)):
                 for a, b in ((asking, found), (found, asking)):
                     near[a] += 1
                     best[a] = min(best.get(a, (1, b"")), (-n[b], words[b]))

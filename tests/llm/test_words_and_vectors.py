@@ -7,9 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import spelling
 from ledgerloom.llm.hard_negatives import hard_negatives
 from ledgerloom.llm.spelling import spelling_variants
 from ledgerloom.llm.token_counts import PrefixCounter, count_tokens, fits_budget, prefix_counts, tokens_within
@@ -39,6 +41,21 @@ def variants(texts):
     return {(w, form.get(w), root(w), n[w], len(near[w]), n.get(form.get(w))) for w in n}
 
 
+def test_few_words_of_a_branch_are_compared_letter_by_letter(monkeypatch):
+    # Made-up words of the same letters in other orders, so that all share a leaf, some with a letter less.
+    rng = random.Random(8)
+    words = sorted({"".join(rng.sample("kfvyjwqxzb", 10)) for _ in range(400)})
+    words += sorted({w[:i] + w[i + 1:] for w in words[:40] for i in [w.index("k")]})
+    calls, compare = [], spelling.one_edit_apart
+    monkeypatch.setattr(spelling, "one_edit_apart", lambda a, b: calls.append(a) or compare(a, b))
+    rows = pa.table({"branch": pa.array([1] * len(words), pa.int64()), "budget": pa.array([spelling.FREE] * len(words), pa.int32()),
+                     "word": words, "n": pa.array(range(len(words)), pa.int64())})
+    found = spelling._search_branch(rows).to_pydict()
+    near = {w: sum(one_edit(w, v) for v in words) for w in words}
+    assert dict(zip(found["word"], found["n_near"])) == {w: n for w, n in near.items() if n}
+    assert len(calls) < len(words) ** 2 / 50
+
+
 def test_spelling_variants_match_brute_force(spark):
     # Texts made up of few syllables, so that many words are one letter apart.
     rng = random.Random(5)
