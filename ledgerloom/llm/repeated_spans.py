@@ -33,7 +33,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.storage import stored, wider
@@ -51,6 +51,8 @@ PARTITION_BYTES = 8 << 20
 HASH_BYTES = 6
 #: Landmarks of a text, and surroundings in a range, that are unfolded at once.
 SLICE = 20_000
+#: Surroundings whose windows are hashed at once, which takes some 30 bytes for each of theirs.
+HASHED = 4_000
 #: A surrounding as it is sorted: the suffix, what precedes it, and the farthest and nearest window.
 _KEY = CONTEXT + 4
 _CODEC = pa.Codec("zstd", compression_level=6)
@@ -178,6 +180,7 @@ def _find_landmarks(parts: int):
 
     def pack(held: list) -> pa.RecordBatch:
         grams, texts, docs, versions, starts = (np.concatenate(x) for x in zip(*held))
+        held.clear()
         order = np.argsort(grams, kind="stable")
         repeated = np.zeros(len(order), bool)
         repeated[1:] = (np.diff(grams[order]) == 0) & (np.diff(texts[order]) == 0)
@@ -251,9 +254,13 @@ def _find_suffixes(splitters: np.ndarray):
 
     def pack(held: list) -> Iterator[pa.RecordBatch]:
         texts, docs, versions, starts, keys = (np.concatenate(x) for x in zip(*held))
+        held.clear()
         wide = keys.view("<u8")
         weights = mix(np.arange(1, wide.shape[1] + 1, dtype=np.uint64)) | np.uint64(1)
-        order = np.argsort(mix((mix(wide) * weights).sum(1, dtype=np.uint64)), kind="stable")
+        total = np.zeros(len(wide), np.uint64)
+        for column, weight in zip(wide.T, weights):
+            total += mix(column) * weight
+        order = np.argsort(mix(total), kind="stable")
         texts, docs, versions, starts, keys, wide = (x[order] for x in (texts, docs, versions, starts, keys, wide))
         new = np.ones(len(order), bool)
         new[1:] = np.any(wide[1:] != wide[:-1], axis=1)
@@ -283,10 +290,11 @@ def _find_suffixes(splitters: np.ndarray):
         for batch in batches:
             found = batch.column("_starts")
             rows = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
+            text = batch.column("_bytes").cast(pa.binary())
             for row in rows.tolist():
                 texts += 1
                 doc, version = (batch.column(c)[row].as_py() for c in ("_doc", "_version"))
-                for starts, keys in of_text(batch.column("_bytes")[row].as_py(), found[row].values.to_numpy()):
+                for starts, keys in of_text(text[row].as_py(), found[row].values.to_numpy()):
                     n = len(starts)
                     held.append((np.full(n, texts), np.full(n, doc, "<i8"), np.full(n, version, "<i4"),
                                  starts.astype("<i4"), keys))
@@ -379,11 +387,11 @@ def _repeated_windows(suffixes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarra
     of such windows.
     """
     hashes = np.empty((REACH, len(suffixes)), np.uint64)
-    for at in range(0, len(suffixes), SLICE):
-        part = suffixes[at:at + SLICE]
+    for at in range(0, len(suffixes), HASHED):
+        part = suffixes[at:at + HASHED]
         around = np.concatenate([part[:, SPAN:CONTEXT], part[:, :SPAN]], 1)
         begin = np.arange(REACH)[:, None] + np.arange(len(part)) * CONTEXT
-        hashes[:, at:at + SLICE] = span_hashes(around.ravel(), begin, begin + SPAN)
+        hashes[:, at:at + HASHED] = span_hashes(around.ravel(), begin, begin + SPAN)
     farthest, nearest = BEFORE - suffixes[:, CONTEXT].astype(int), BEFORE - suffixes[:, CONTEXT + 1].astype(int)
     repeated = np.zeros((len(suffixes), REACH), bool)
     for place in range(REACH):
@@ -413,9 +421,14 @@ def _cut(text: bytes, runs: list[tuple[int, int]]) -> tuple[bytes, int, int]:
     return np.frombuffer(text, np.uint8)[~removed].tobytes(), int(removed.sum()), spans
 
 
+def _content() -> Column:
+    """The text's bytes, where a step needs them; what is shuffled holds each text only once."""
+    return F.coalesce(F.col("text"), F.lit("")).cast("binary")
+
+
 def _partitions(docs: DataFrame) -> int:
     """How many partitions the texts need."""
-    size = docs.agg(F.sum(F.octet_length("_bytes"))).first()[0] or 0
+    size = docs.agg(F.sum(F.octet_length(_content()))).first()[0] or 0
     return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PARTITION_BYTES + 1)
 
 
@@ -425,15 +438,15 @@ def _splitters(docs: DataFrame, parts: int) -> np.ndarray:
     One string of each document, at a place that depends on its text, stands
     for the corpus.
     """
-    place = F.pmod("_version", F.greatest(F.octet_length("_bytes") - GRAM, F.lit(1))) + 1
-    sample = F.conv(F.hex(F.substring("_bytes", place, 7)), 16, 10).cast("long")
+    place = F.pmod("_version", F.greatest(F.octet_length(_content()) - GRAM, F.lit(1))) + 1
+    sample = F.conv(F.hex(F.substring(_content(), place, 7)), 16, 10).cast("long")
     cuts = docs.agg(F.percentile_approx(sample, [i / parts for i in range(1, parts)] or [0.5], 20_000)).first()[0]
     return np.array(cuts or [], np.int64)
 
 
 def _copies(docs: DataFrame) -> DataFrame:
     """(``_doc``, ``_version``, ``size``) of texts that are whole copies of a smaller document's."""
-    texts = docs.select("_doc", "_version", F.octet_length("_bytes").alias("size"), F.md5("_bytes").alias("digest"))
+    texts = docs.select("_doc", "_version", F.octet_length(_content()).alias("size"), F.md5(_content()).alias("digest"))
     texts = texts.where(F.col("size") >= SPAN)
     first = texts.groupBy("digest", "size").agg(F.min("_doc").alias("least"))
     copies = texts.join(first, ["digest", "size"]).where("_doc > least")
@@ -451,17 +464,17 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     names, added = docs.columns, ["kept", "n_bytes", "n_removed", "n_spans"]
     if clash := set(added) & set(names):
         raise ValueError(f"docs already has columns {sorted(clash)}")
-    base = docs.withColumns({"_doc": F.col("doc_id").cast("long"), "_version": F.hash("text"),
-                             "_bytes": F.coalesce(F.col("text"), F.lit("")).cast("binary")})
+    base = docs.withColumns({"_doc": F.col("doc_id").cast("long"), "_version": F.hash("text")})
     row = ["_doc", "_version"]
     parts = _partitions(base)
     splitters = _splitters(base, parts)
     copies = _copies(base)
     fresh = base.join(copies, row, "left_anti").where("_doc is not null")
-    found = fresh.select(*row, "_bytes").mapInArrow(_find_landmarks(parts), _LANDMARKS)
+    found = fresh.select(*row, "text").mapInArrow(_find_landmarks(parts), _LANDMARKS)
     shared = found.repartitionById(parts, F.col("part")).mapInArrow(_find_shared, _SHARED)
     by_text = shared.groupBy(*row).agg(F.collect_list("_start").alias("_starts"))
-    suffixes = base.join(by_text, row, "left").mapInArrow(_find_suffixes(splitters), _SUFFIXES)
+    around = base.join(by_text, row, "left").withColumnRenamed("text", "_bytes")
+    suffixes = around.mapInArrow(_find_suffixes(splitters), _SUFFIXES)
     runs = suffixes.repartitionById(len(splitters) + 1, F.col("part")).mapInArrow(_compare, _RUNS)
     runs = runs.unionByName(copies.select(*row, F.lit(0).alias("_first"), (F.col("size") - SPAN).alias("_last")))
     cuts = runs.groupBy(*row).agg(F.collect_list(F.struct("_first", "_last")).alias("_runs"))
@@ -470,7 +483,8 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
         for whole in batches:
             for at in range(0, len(whole), 500):
                 batch = whole.slice(at, 500)
-                texts, runs = batch.column("_bytes").to_pylist(), batch.column("_runs")
+                texts = pc.fill_null(batch.column("text").cast(pa.binary()), b"").to_pylist()
+                runs = batch.column("_runs")
                 rows = []
                 for i, text in enumerate(texts):
                     spans = runs[i].values if runs[i].is_valid else None

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import repeated_spans, text_blocks
 from ledgerloom.llm.contamination import find_contamination, item_words, positional_index, proximity_matches
 from ledgerloom.llm.near_duplicates import near_duplicates
 from ledgerloom.llm.packing import Encoder, balanced_sequences, pack_documents
@@ -70,6 +71,16 @@ def test_common_passages_are_combined_before_they_are_shuffled():
         assert 0 < sum(pa.compute.sum(b["size"]).as_py() or 0 for b in compared) < 200
 
 
+def test_windows_are_hashed_in_small_blocks(monkeypatch):
+    monkeypatch.setattr(text_blocks, "_powers", text_blocks._Powers())
+    half = np.random.default_rng(3).integers(0, 256, (10_000, repeated_spans._KEY), np.uint8)
+    half[:, repeated_spans.CONTEXT], half[:, repeated_spans.CONTEXT + 1] = repeated_spans.BEFORE, 0
+    rows, offsets = repeated_spans._repeated_windows(np.concatenate([half, half]), np.arange(20_000))
+    assert rows.tolist() == list(range(10_000, 20_000)) and (offsets == [repeated_spans.BEFORE, 0]).all()
+    # What a worker keeps from hashing stays below 16 MB.
+    assert text_blocks._powers.up.nbytes + text_blocks._powers.down.nbytes < 16 << 20
+
+
 def test_long_runs_match_brute_force(spark):
     # Invented texts whose every position looks alike, with a shorter share of each in a smaller document.
     texts = ["x" * 60 + "q", "ab" * 26 + "c", "k" + "x" * 250_000 + "y" + "ab" * 100_000, "x" * 49 + "ab" * 24, "x" * 70_000]
