@@ -11,7 +11,7 @@ compaction wrote them, and ``arrivals``, what was appended since.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,12 +55,27 @@ def staging_rows(spark: SparkSession, root: str, schema: StructType) -> DataFram
     return compacted.unionByName(arrivals)
 
 
+def _month_folder() -> Column:
+    """The folder of a file's delivery month, as ``delivery_year=2021/delivery_month=08``."""
+    return F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1)
+
+
+def listed_files(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Per ``month_folder``: ``n_files`` and their ``n_bytes``.  Files are listed but not opened."""
+    folder = open_staging(spark, root, schema)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([f"{folder}/{part}" for part in PARTS])
+    return files.groupBy(_month_folder().alias("month_folder")).agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("_metadata.file_size").alias("n_bytes"))
+
+
 def month_files(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Per delivery month: ``n_filings``, ``n_files`` and their ``n_bytes``."""
+    """Per delivery month: ``n_filings``, ``n_files``, their ``n_bytes`` and the ``month_folder``."""
     files = [part.groupBy(*DELIVERY, "_metadata.file_path").agg(
-        F.count(F.lit(1)).alias("n"), F.first("_metadata.file_size").alias("size")) for part in _parts(spark, root, schema)]
+        F.count(F.lit(1)).alias("n"), F.first("_metadata.file_size").alias("size"),
+        F.first(_month_folder()).alias("month_folder")) for part in _parts(spark, root, schema)]
     return files[0].unionByName(files[1]).groupBy(*DELIVERY).agg(
-        F.sum("n").alias("n_filings"), F.count(F.lit(1)).alias("n_files"), F.sum("size").alias("n_bytes"))
+        F.sum("n").alias("n_filings"), F.count(F.lit(1)).alias("n_files"), F.sum("size").alias("n_bytes"),
+        F.min("month_folder").alias("month_folder"))
 
 
 def compact_staging(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
@@ -71,19 +86,18 @@ def compact_staging(spark: SparkSession, root: str, schema: StructType) -> DataF
     a table that has no more files than that is left alone.  A run that breaks
     off changes nothing.  Run it between ingests, after one that has finished.
     """
-    before = month_files(spark, root, schema).withColumn(
+    before = listed_files(spark, root, schema).withColumn(
         "wanted", F.least("n_files", F.ceil(F.col("n_bytes") / FILE_BYTES))).cache()
     if not before.where("n_files > wanted").isEmpty():
-        rows, folder = staging_rows(spark, root, schema), new_generation(root)
-        wanted = before.select(*(F.col(c).alias(f"_{c}") for c in DELIVERY), "wanted")
-        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in DELIVERY]
+        compacted, arrivals = (part.withColumn("month_folder", _month_folder()) for part in _parts(spark, root, schema))
+        rows, folder = compacted.unionByName(arrivals), new_generation(root)
         # One row a month, so broadcast; rows of a large month are spread over its files.
-        placed = rows.join(F.broadcast(wanted), same).withColumn("_file", F.pmod(F.xxhash64("filing_id"), "wanted"))
-        _write(placed.repartition(*DELIVERY, "_file").select(*rows.columns), f"{folder}/compacted")
+        placed = rows.join(F.broadcast(before), "month_folder").withColumn("_file", F.pmod(F.xxhash64("filing_id"), "wanted"))
+        _write(placed.repartition(*DELIVERY, "_file").select(*schema.names), f"{folder}/compacted")
         _write(spark.createDataFrame([], schema), f"{folder}/arrivals")
         publish(spark, root, folder)
-    after = month_files(spark, root, schema).select(*DELIVERY, F.col("n_files").alias("files_after"))
-    return before.join(after, DELIVERY).select(*DELIVERY, "n_filings", F.col("n_files").alias("files_before"), "files_after")
+    after = month_files(spark, root, schema).withColumnRenamed("n_files", "files_after").drop("n_bytes")
+    return before.join(after, "month_folder").select(*DELIVERY, "n_filings", F.col("n_files").alias("files_before"), "files_after")
 
 
 def replace_filings(filings: DataFrame, root: str, archives: DataFrame) -> None:
